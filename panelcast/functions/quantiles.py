@@ -92,14 +92,18 @@ def _order_statistics(
         # Pass 3: histograms of brackets small enough to gather.
         ready = [t for t in targets if not t.done and (t.size <= max_collect or last_round)]
         if ready:
-            parts = [
-                df.where(_in_bracket(t)).groupBy(F.col(t.column).alias("v")).count()
-                .withColumn("t", F.lit(i)).select("t", "v", "count")
-                for i, t in enumerate(ready)
-            ]
-            hist = parts[0]
-            for p in parts[1:]:
-                hist = hist.unionByName(p)
+            # One shuffle for all targets: each row lists the brackets it falls in.
+            tagged = F.filter(
+                F.array(*[
+                    F.when(_in_bracket(t), F.struct(F.lit(i).alias("t"), F.col(t.column).cast("double").alias("v")))
+                    for i, t in enumerate(ready)
+                ]),
+                lambda x: x.isNotNull(),
+            )
+            hist = (
+                df.select(F.explode(tagged).alias("h"))
+                .groupBy(F.col("h.t").alias("t"), F.col("h.v").alias("v")).count()
+            )
             by_target: dict[int, list] = {}
             for r in hist.collect():
                 by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
