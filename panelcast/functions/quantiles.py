@@ -56,8 +56,9 @@ def _order_statistics(
         if not open_:
             break
         last_round = round_no == max_rounds
-        # Pass 1: candidate brackets from the bounded sketch.
-        if not last_round:
+        # Pass 1: candidate brackets from the bounded sketch (skipped while every
+        # open bracket is already small enough to gather).
+        if not last_round and any(t.size > max_collect for t in open_):
             aggs = []
             for i, t in enumerate(open_):
                 slack = 2.0 * t.size / accuracy + 1

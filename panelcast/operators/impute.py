@@ -82,21 +82,23 @@ def count_missing(df: DataFrame, cols: Sequence[str]) -> int:
 
 def smart_impute(
     df: DataFrame, spec: PanelSpec, group_mean: Sequence[str], zero: Sequence[str],
-    forward: Sequence[str], approx_accuracy: int | None = None,
-) -> tuple[DataFrame, int, int]:
+    forward: Sequence[str], approx_accuracy: int | None = None, count: bool = True,
+) -> tuple[DataFrame, int | None, int | None]:
     """The per-column repair map; absent columns are skipped.
 
-    Returns the repaired frame and the missing-cell totals over the mapped
-    columns before and after repair.
+    Returns the repaired frame and (when ``count``) the missing-cell totals
+    over the mapped columns before and after repair.
     """
     present = set(df.columns)
     gm = [c for c in group_mean if c in present]
     zc = [c for c in zero if c in present]
     ff = [c for c in forward if c in present]
     mapped = gm + zc + ff
-    before = count_missing(df, mapped)
+    before = count_missing(df, mapped) if count else None
     filled = fill_zero(fill_forward(fill_group_mean(df, spec.entity, gm), spec, ff), zc)
     filled = materialize(filled)
-    repaired = materialize(fill_median(filled, gm + ff, approx_accuracy))
-    after = count_missing(repaired, mapped)
-    return repaired, before, after
+    repaired = fill_median(filled, gm + ff, approx_accuracy)
+    if not count:
+        return repaired, None, None
+    repaired = materialize(repaired)
+    return repaired, before, count_missing(repaired, mapped)

@@ -59,9 +59,17 @@ def weekly_panel(
     """The joined panel (lazy) and its cohort."""
     base = feeds.load_stream_weeks(spark, data_dir).drop("week_start_date")
     cohort = agg.top_entities(base, "number_of_streams", n_artists, min_weeks)
+    # The cohort holds at most n_artists ids: they are gathered once and every
+    # feed is cut by an IN filter that Spark pushes into the Parquet scan.
+    top = cohort.collect()
+    ids = [r["artist_id"] for r in top]
+    cohort = spark.createDataFrame(
+        [(r["artist_id"], r["total_streams"], r["n_rows"], r["rank"]) for r in top],
+        "artist_id bigint, total_streams bigint, n_rows bigint, rank int",
+    )
 
     def cut(df: DataFrame | None) -> DataFrame | None:
-        return None if df is None else joins.cohort_semi_join(df, cohort)
+        return None if df is None else df.where(F.col("artist_id").isin(ids))
 
     panel = cut(base)
     social = cut(feeds.social_weeks(read_feed(spark, data_dir, "artist_social_week", required=False)))
