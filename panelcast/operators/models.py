@@ -56,7 +56,7 @@ def is_classifier(name: str) -> bool:
 def make_estimator(
     name: str, train: DataFrame, label: str, *, features: str = "features", seed: int = 42,
     n_estimators: int = 100, alpha: float = 10.0, C: float = 1.0, max_depth: int | None = None,
-    learning_rate: float = 0.1, max_bins: int = 32, svm_reg: float = 0.01, n_classes: int = 2,
+    learning_rate: float = 0.1, max_bins: int = 32, svm_reg: float = 1e-4, n_classes: int = 2,
 ):
     """The MLlib estimator for ``name``; penalties are mapped to MLlib's scaling.
 
@@ -93,7 +93,7 @@ def make_estimator(
         gbt = GBTClassifier(maxIter=n_estimators, maxDepth=max_depth or 3, stepSize=learning_rate,
                             maxBins=max_bins, seed=seed, lossType="logistic", **common)
         return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, **common)
-    svc = LinearSVC(regParam=svm_reg, maxIter=200, **common)
+    svc = LinearSVC(regParam=svm_reg, maxIter=1000, **common)
     return svc if n_classes <= 2 else OneVsRest(classifier=svc, **common)
 
 

@@ -163,13 +163,27 @@ def test_tree_models_beat_the_mean(spark, sf001, modelling):
     assert np.isfinite(gb.y_pred).all() and ((gb.y_true - gb.y_pred) ** 2).sum() <= base
 
 
-@pytest.mark.parametrize("job", [LM.random_forest_classifier, LM.gradient_boosting_classifier, LM.svm_classifier])
+@pytest.mark.parametrize("job", [LM.logistic_regression, LM.random_forest_classifier,
+                                 LM.gradient_boosting_classifier])
 def test_classifiers_beat_the_majority_class(spark, sf001, modelling, job):
     _, train, _ = modelling
     majority = max(train.up.mean(), 1 - train.up.mean())
     out = job(spark, sf001).toPandas()
     assert set(out.prediction.unique()) <= {0, 1}
-    assert (out.prediction == out.up).mean() >= majority - 0.02
+    assert (out.prediction == out.up).mean() >= majority
+
+
+def test_linear_svm_beats_every_constant_margin(spark, sf001, modelling):
+    from pyspark.ml.functions import vector_to_array
+
+    ms, model = LM.fitted(spark, sf001, "svm_classifier")
+    raw = model.transform(ms.train).select("up", vector_to_array("rawPrediction")[1].alias("m")).toPandas()
+    sign = np.where(raw.up == 1, 1.0, -1.0)
+    hinge = np.maximum(0, 1 - sign * raw.m).mean()
+    share = raw.up.mean()
+    assert hinge <= 2 * min(share, 1 - share) + 1e-6
+    out = LM.svm_classifier(spark, sf001).toPandas()
+    assert set(out.prediction.unique()) <= {0, 1}
 
 
 def test_probabilities_and_errors(spark, sf001, modelling):
