@@ -9,6 +9,10 @@ holds at most ``max_collect`` rows pulls its value histogram to the driver.
 Wider brackets are narrowed again on the rows inside them, so each round cuts
 the candidate rows by roughly ``accuracy / 4``.
 
+A column with at most ``max_collect`` non-null values is answered by Spark's
+exact ``percentile`` in one aggregation (its value map is bounded by that
+count); only larger columns take the bracket rounds.
+
 ``approx_quantiles`` is the one-pass sketch alone, for callers that accept a
 stated rank error.
 """
@@ -125,17 +129,24 @@ def _original_ranks(wanted: dict[str, dict[int, int]]) -> list[int]:
 
 def exact_quantiles(
     df: DataFrame, columns: list[str], probs: list[float], *, accuracy: int = 10_000,
-    max_collect: int = 200_000, max_rounds: int = 6, nan_as_null: bool = True,
+    max_collect: int = 50_000, max_rounds: int = 6, nan_as_null: bool = True,
 ) -> dict[str, list[float | None]]:
     """Exact linear-interpolated quantiles of each column; NULLs are ignored."""
     if not columns:
         return {}
     src = df.select(*[(nan_to_null(c) if nan_as_null else F.col(c)).alias(c) for c in columns])
     counts = src.agg(*[F.count(c).alias(c) for c in columns]).first()
+    small = [c for c in columns if 0 < counts[c] <= max_collect]
+    direct = {}
+    if small:
+        row = src.agg(*[F.percentile(c, list(probs)).alias(c) for c in small]).first()
+        direct = {c: [float(v) for v in row[c]] for c in small}
     wanted: dict[str, dict[int, int]] = {}
     plan: dict[str, list[tuple[int, int, float] | None]] = {}
     for c in columns:
         n = counts[c]
+        if c in direct:
+            continue
         plan[c] = []
         for q in probs:
             if n == 0:
@@ -148,8 +159,10 @@ def exact_quantiles(
             wanted.setdefault(c, {})[i] = n
             wanted[c][j] = n
     stats = _order_statistics(src, wanted, accuracy, max_collect, max_rounds) if wanted else {}
-    out: dict[str, list[float | None]] = {}
+    out: dict[str, list[float | None]] = dict(direct)
     for c in columns:
+        if c in direct:
+            continue
         vals = []
         for p in plan[c]:
             if p is None:

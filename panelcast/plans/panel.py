@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import aggregates as agg
 from panelcast.operators import joins
-from panelcast.operators.impute import smart_impute
+from panelcast.operators.impute import materialize, smart_impute
 from panelcast.session import run_dir
 from panelcast.sources import feeds
 from panelcast.sources.feeds import read_feed
@@ -121,6 +121,7 @@ def build_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_panel(spark: SparkSession, data_dir: str, approx_accuracy: int | None = None):
     """The panel, its repair by the project's map, and missing cells before and after."""
     p = weekly_panel(spark, data_dir)
+    p = Panel(materialize(p.panel), p.cohort)
     repaired, before, after = smart_impute(
         p.panel, PANEL_ORDER, DEMOGRAPHIC, ACTIVITY, SOCIAL, approx_accuracy
     )
