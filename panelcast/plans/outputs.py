@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from panelcast.operators import evaluation as E
 from panelcast.operators import models as M
@@ -24,25 +24,28 @@ from panelcast.sources import results as R
 from panelcast.sources.schemas import FEEDS
 from panelcast.spec import PanelSpec
 
-SERIES_SCHEMA = StructType.fromDDL(
-    "artist_id bigint, week string, week_start_date date, number_of_streams bigint, "
-    "cleaned_cumulative_spotify_streams bigint"
-)
+SERIES_SCHEMA = StructType([
+    StructField("artist_id", LongType()), StructField("week", StringType()),
+    StructField("week_start_date", DateType()), StructField("number_of_streams", LongType()),
+    StructField("cleaned_cumulative_spotify_streams", LongType()),
+])
 
 
 def write_panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays series written as headed CSV and as Parquet, read back with the
     same declared schema; returns the text copy."""
-    out = run_dir(spark, "panel_table")
-    rows = load_stream_weeks(spark, data_dir)
-    rows.write.option("header", True).csv(f"{out}/text")
-    rows.write.parquet(f"{out}/columnar")
-    spark.read.schema(SERIES_SCHEMA).parquet(f"{out}/columnar")
-    return spark.read.schema(SERIES_SCHEMA).option("header", True).csv(f"{out}/text")
+    text, _ = write_series_tables(load_stream_weeks(spark, data_dir), run_dir(spark, "panel_table"))
+    return text
 
 
-def read_back_columnar(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SERIES_SCHEMA).parquet(path)
+def write_series_tables(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` as headed CSV (no index column) and as Parquet; both read
+    back with the declared series schema."""
+    spark = rows.sparkSession
+    rows.write.option("header", True).csv(f"{out}/text")
+    rows.write.parquet(f"{out}/columnar")
+    text = spark.read.schema(SERIES_SCHEMA).option("header", True).csv(f"{out}/text")
+    return text, spark.read.schema(SERIES_SCHEMA).parquet(f"{out}/columnar")
 
 
 # Log-plays lag set: non-negative plays, v = ln(1 + plays), lags of v.
