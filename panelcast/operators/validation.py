@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
@@ -61,3 +62,28 @@ def fit_standard_scaler(
         s = 1.0 if not s else s
         exprs.append(f"(CAST(`{c}` AS DOUBLE) - ({m!r}D)) / ({s!r}D) AS `{c}{suffix}`")
     return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
+
+
+def fold_predictions(
+    train: DataFrame, fit: Callable[[DataFrame], object], score: Callable[[object, DataFrame], DataFrame],
+    k: int = 5, pos: str = "row_pos", parallelism: int = 4,
+) -> DataFrame:
+    """Validation predictions of a fresh model per expanding fold, tagged ``fold``.
+
+    Folds are fitted concurrently from driver threads (each fit is itself a
+    distributed MLlib job), as CrossValidator(parallelism=...) does.
+    """
+    n = train.count()
+
+    def one(i_bounds):
+        i, (start, end) = i_bounds
+        model = fit(train.where(F.col(pos) < start))
+        val = train.where((F.col(pos) >= start) & (F.col(pos) < end))
+        return score(model, val).withColumn("fold", F.lit(i).cast("int"))
+
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        parts = list(pool.map(one, enumerate(fold_bounds(n, k))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

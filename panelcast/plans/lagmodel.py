@@ -105,18 +105,10 @@ def time_series_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 def fold_predictions(ms: ModellingSet, name: str, k: int = 5, **params) -> DataFrame:
     """Validation predictions of a fresh model per expanding fold."""
-    train = ms.train
-    n = train.count()
-    parts = []
-    for i, (start, end) in enumerate(V.fold_bounds(n, k)):
-        fit_rows = train.where(F.col("row_pos") < start)
-        val_rows = train.where((F.col("row_pos") >= start) & (F.col("row_pos") < end))
-        model = M.fit(name, fit_rows, SCALED, "target_log", **params)
-        parts.append(M.predict(model, val_rows, KEYS, "target_log").withColumn("fold", F.lit(i).cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return V.fold_predictions(
+        ms.train, lambda rows: M.fit(name, rows, SCALED, "target_log", **params),
+        lambda model, rows: M.predict(model, rows, KEYS, "target_log"), k,
+    )
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

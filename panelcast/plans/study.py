@@ -98,18 +98,13 @@ def prepare(spark: SparkSession, data_dir: str, cfg: StudyConfig):
     return p, panel, names, split
 
 
-def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig, pool) -> DataFrame:
-    n = train.count()
-    bounds = V.fold_bounds(n, cfg.cv_folds)
-
-    def one(i_b):
-        i, (start, end) = i_b
-        model = M.fit(name, train.where(F.col("row_pos") < start), feats, "y", **cfg.model_params(name))
-        val = train.where((F.col("row_pos") >= start) & (F.col("row_pos") < end))
-        return M.predict(model, val, KEYS, "y").withColumn("fold", F.lit(i).cast("int"))
-
-    preds = list(pool.map(one, enumerate(bounds)))
-    return E.regression_metrics(_stack(preds), ["fold"]).withColumn("model", F.lit(name))
+def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig) -> DataFrame:
+    preds = V.fold_predictions(
+        train, lambda rows: M.fit(name, rows, feats, "y", **cfg.model_params(name)),
+        lambda model, rows: M.predict(model, rows, KEYS, "y"), cfg.cv_folds,
+        parallelism=cfg.parallelism,
+    )
+    return E.regression_metrics(preds, ["fold"]).withColumn("model", F.lit(name))
 
 
 def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig()) -> StudyResult:
@@ -121,10 +116,12 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig
     train = rows.where(F.col("split") == "train")
 
     models: dict[str, PipelineModel] = {}
-    fold_parts, pred_parts, imp_rows = [], [], []
+    pred_parts, imp_rows = [], []
+    # Iterative fits on modest data are bound by job latency, not cores, so
+    # every model's folds and final fit are submitted concurrently.
+    with ThreadPoolExecutor(max(1, len(names))) as pool:
+        fold_parts = list(pool.map(lambda nm: _fit_folds(train, nm, scaled, cfg), names))
     with ThreadPoolExecutor(max(1, cfg.parallelism)) as pool:
-        for name in names:
-            fold_parts.append(_fit_folds(train, name, scaled, cfg, pool))
         fitted = list(pool.map(
             lambda nm: (nm, M.fit(nm, train, scaled, "y", **cfg.model_params(nm))), names))
     for name, model in fitted:
@@ -191,12 +188,17 @@ def sweep_configs(base: StudyConfig = StudyConfig()) -> dict[str, StudyConfig]:
 
 
 def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sweep run's comparison table, stacked with a run label."""
-    parts = []
-    for run, cfg in sweep_configs().items():
+    """Each sweep run's comparison table, stacked with a run label. The runs are
+    independent studies and are submitted concurrently."""
+    def one(item):
+        run, cfg = item
         res = run_study(spark, data_dir, cfg)
-        parts.append(res.comparison.select(F.lit(run).alias("run"), "*",
-                                           F.lit(len(res.feature_names)).alias("n_features")))
+        table = res.comparison.select(F.lit(run).alias("run"), "*",
+                                      F.lit(len(res.feature_names)).alias("n_features"))
+        return materialize(table)
+
+    with ThreadPoolExecutor(len(SWEEP)) as pool:
+        parts = list(pool.map(one, sweep_configs().items()))
     return _stack(parts)
 
 
