@@ -42,7 +42,9 @@ def write_series_tables(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame
     """Write ``rows`` as headed CSV (no index column) and as Parquet; both read
     back with the declared series schema."""
     spark = rows.sparkSession
-    rows.write.option("header", True).csv(f"{out}/text")
+    # Values are written as they are: Spark's CSV writer would trim blanks.
+    (rows.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{out}/text"))
     rows.write.parquet(f"{out}/columnar")
     text = spark.read.schema(SERIES_SCHEMA).option("header", True).csv(f"{out}/text")
     return text, spark.read.schema(SERIES_SCHEMA).parquet(f"{out}/columnar")

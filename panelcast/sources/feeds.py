@@ -52,23 +52,34 @@ def nans_to_nulls(df: DataFrame) -> DataFrame:
     return df.select(*[nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in (err.getCondition() or str(err))
+
+
 def read_feed(
     spark: SparkSession, data_dir: str, table: str, *, required: bool = True,
-    fmt: str = "parquet", nan_as_null: bool = False,
+    fmt: str | None = None, nan_as_null: bool = False,
 ) -> DataFrame | None:
     """Read one feed with its declared schema; None if absent and not required.
 
-    ``fmt`` is ``parquet`` or ``csv`` (headed text).
+    ``fmt`` is ``parquet`` or ``csv`` (headed text); by default the feed is
+    looked up as ``<table>.parquet``, then ``<table>.csv``.
     """
     schema = FEEDS[table]
-    path = feed_path(data_dir, table, fmt)
-    reader = spark.read.schema(schema)
-    try:
-        df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
-    except AnalysisException as err:
-        if not required and "PATH_NOT_FOUND" in (err.getCondition() or str(err)):
-            return None
-        raise
+    df = None
+    for f in ([fmt] if fmt else ["parquet", "csv"]):
+        reader = spark.read.schema(schema)
+        path = feed_path(data_dir, table, f)
+        try:
+            df = reader.option("header", True).csv(path) if f == "csv" else reader.parquet(path)
+            break
+        except AnalysisException as err:
+            if not _missing(err):
+                raise
+    if df is None:
+        if required:
+            raise FileNotFoundError(f"feed {table!r} not found in {data_dir}")
+        return None
     return nans_to_nulls(df) if nan_as_null else df
 
 

@@ -59,3 +59,22 @@ def test_sorted_positions_are_dense_and_ordered(spark, sf001):
     assert [r["row_pos"] for r in rows] == list(range(len(rows)))
     keys = [(r["artist_id"], r["week"], -1 if r["number_of_streams"] is None else r["number_of_streams"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_headed_csv_feeds_load_like_parquet(spark, sf001, tmp_path):
+    from panelcast.sources.feeds import read_feed
+
+    for t in ("artist_mstreams_week", "artist_social_week"):
+        (read_feed(spark, sf001, t).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(tmp_path / f"{t}.csv")))
+    from_csv = L.load_stream_weeks(spark, str(tmp_path))
+    assert_matches(from_csv, Q.STREAM_WEEKS_SQL, sf001)
+    assert L.load_ticket_weeks(spark, str(tmp_path)) is None
+    assert L.join_period_facts(spark, str(tmp_path)).count() == L.join_period_facts(spark, sf001).count()
+
+
+def test_missing_plays_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        L.load_stream_weeks(spark, str(tmp_path))
+    assert L.load_social_weeks(spark, str(tmp_path)).count() == 0
