@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.quantiles import approx_quantiles, exact_quantiles
@@ -29,9 +29,18 @@ def _replace(df: DataFrame, new: dict) -> DataFrame:
 
 
 def fill_group_mean(df: DataFrame, entity: str, cols: Sequence[str]) -> DataFrame:
-    """NULL replaced by the mean of the entity's non-null values (repeats count)."""
-    w = Window.partitionBy(entity)
-    return _replace(df, {c: F.coalesce(F.col(c).cast("double"), F.avg(c).over(w)) for c in cols})
+    """NULL replaced by the mean of the entity's non-null values (repeats count).
+
+    Means come from a grouped aggregation (partial sums map-side, one row per
+    entity) joined back on the entity, so a hot entity is never one task's
+    whole window; AQE can split a skewed join partition.
+    """
+    if not cols:
+        return df
+    means = df.groupBy(entity).agg(*[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(cols)])
+    joined = df.join(means, entity, "left")
+    new = {c: F.coalesce(F.col(c).cast("double"), F.col(f"__mean_{i}")) for i, c in enumerate(cols)}
+    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in df.columns])
 
 
 def fill_forward(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFrame:
