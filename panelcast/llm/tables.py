@@ -23,6 +23,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_narrow(df: DataFrame, narrow: DataFrame, on: str, how: str = "inner", most: int = 1_000_000) -> DataFrame:
+    """Join a table of a few fixed-width columns, broadcast only when it is counted
+    to have at most ``most`` rows; beyond that both sides are shuffled."""
+    small = narrow.limit(most + 1).count() <= most
+    return df.join(F.broadcast(narrow) if small else narrow, on, how)
+
+
 def gather(df: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of equal ``keys`` together, next to each other."""
     return df.repartition(*keys).sortWithinPartitions(*keys)
