@@ -171,20 +171,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> To
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, evidence and score (0 to 1) of every row of ``docs``; null and empty
-    texts hold no evidence and get the score of a text without any."""
+    """``docs`` with ``toxicity``, from 0 to 1 (a column of that name is replaced); null
+    and empty texts hold no evidence and get the score of a text without any."""
     ratios = docs.sparkSession.sparkContext.broadcast(model.ratios)
     slope, intercept = model.slope, model.intercept
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = np.array([evidence(t, ratios.value) for t in b["text"]], float)
-            score = 1 / (1 + np.exp(-np.clip(slope * _feature(x) + intercept, -30, 30)))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "evidence": x, "score": score})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        x = np.array([evidence(t, ratios.value) for t in texts], float)
+        return pd.Series(1 / (1 + np.exp(-np.clip(slope * _feature(x) + intercept, -30, 30))))
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
-        run, "doc_id long, evidence double, score double"
-    )
+    return docs.withColumn("toxicity", score("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -197,8 +194,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     0.3 and more counts as toxic."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
     return scored.select(
-        "doc_id", held_out().alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence",
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
     )

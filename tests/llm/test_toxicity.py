@@ -22,7 +22,7 @@ def test_held_out_accuracy(spark):
     rows = [(i, invented(rnd, i % 8 == 0), int(i % 8 == 0)) for i in range(1200)]
     docs = spark.createDataFrame([(i, t, 7) for i, t, _ in rows] + [(5000, None, 7), (5001, "", 7)], "doc_id long, text string, toxic int")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 3] + [(1, None)], "doc_id long, toxic int")
-    got = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    got = {r.doc_id: r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
     assert len(got) == 1202 and got[5000] == got[5001] < 0.3
     apart = [(got[i] >= 0.3) == bool(y) for i, _, y in rows if i % 3 == 0]
     assert np.mean(apart) > 0.98
@@ -32,7 +32,7 @@ def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
-    assert score_toxicity(docs, model).first().score < 0.01
+    assert score_toxicity(docs, model).first().toxicity < 0.01
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
