@@ -6,8 +6,9 @@ statistics. It never gathers a column in one place. Each round narrows every
 wanted rank to a value bracket with ``percentile_approx`` (bounded sketches,
 merged map-side), checks the bracket with exact counts, and only when a bracket
 holds at most ``max_collect`` rows pulls its value histogram to the driver.
-Wider brackets are narrowed again on the rows inside them, so each round cuts
-the candidate rows by roughly ``accuracy / 4``.
+Rows equal to a bracket's ends are counted apart: the rank is either theirs, or
+the next round works strictly between them. So every round shrinks the bracket,
+also where one value fills half the column.
 
 A column with at most ``max_collect`` non-null values is answered by Spark's
 exact ``percentile`` in one aggregation (its value map is bounded by that
@@ -33,7 +34,7 @@ class _Target:
     column: str
     rank: int  # 0-based rank inside the current bracket
     size: int  # non-null rows inside the current bracket
-    lo: object = None  # current bracket, inclusive; None = whole column
+    lo: object = None  # current bracket, exclusive; None = whole column
     hi: object = None
     value: object = None
     done: bool = False
@@ -43,26 +44,21 @@ def _in_bracket(t: _Target):
     c = F.col(t.column)
     cond = c.isNotNull()
     if t.lo is not None:
-        cond = cond & (c >= F.lit(t.lo)) & (c <= F.lit(t.hi))
+        cond = cond & (c > F.lit(t.lo)) & (c < F.lit(t.hi))
     return cond
 
 
 def _order_statistics(
     df: DataFrame, wanted: dict[str, dict[int, int]], accuracy: int, max_collect: int,
-    max_rounds: int,
 ) -> dict[tuple[str, int], object]:
     """Values at the wanted 0-based ranks; ``wanted[col] = {rank: n}``."""
     targets = [
         _Target(c, r, n) for c, ranks in wanted.items() for r, n in sorted(ranks.items())
     ]
-    for round_no in range(max_rounds + 1):
-        open_ = [t for t in targets if not t.done]
-        if not open_:
-            break
-        last_round = round_no == max_rounds
+    while open_ := [t for t in targets if not t.done]:
         # Pass 1: candidate brackets from the bounded sketch (skipped while every
         # open bracket is already small enough to gather).
-        if not last_round and any(t.size > max_collect for t in open_):
+        if any(t.size > max_collect for t in open_):
             aggs = []
             for i, t in enumerate(open_):
                 slack = 2.0 * t.size / accuracy + 1
@@ -84,18 +80,25 @@ def _order_statistics(
                 base = _in_bracket(t)
                 aggs.append(F.count_if(base & (c < F.lit(lo))).alias(f"below{i}"))
                 aggs.append(F.count_if(base & (c >= F.lit(lo)) & (c <= F.lit(hi))).alias(f"in{i}"))
+                for end, v in (("lo", lo), ("hi", hi), ("mn", brackets[i][2]), ("mx", brackets[i][3])):
+                    aggs.append(F.count_if(base & (c == F.lit(v))).alias(f"at_{end}{i}"))
             row = df.agg(*aggs).first()
             for i, (t, (lo, hi, mn, mx)) in enumerate(zip(open_, brackets)):
                 below, inside = row[f"below{i}"], row[f"in{i}"]
+                at_lo, at_hi = row[f"at_lo{i}"], row[f"at_hi{i}"]
                 if not (below <= t.rank < below + inside):
                     # The sketch missed (never expected); fall back to the full bracket.
                     lo, hi, below, inside = mn, mx, 0, t.size
-                if lo == hi:
+                    at_lo, at_hi = row[f"at_mn{i}"], row[f"at_mx{i}"]
+                if t.rank < below + at_lo:
                     t.value, t.done = lo, True
-                    continue
-                t.lo, t.hi, t.rank, t.size = lo, hi, t.rank - below, inside
+                elif t.rank >= below + inside - at_hi:
+                    t.value, t.done = hi, True
+                else:
+                    t.lo, t.hi = lo, hi
+                    t.rank, t.size = t.rank - below - at_lo, inside - at_lo - at_hi
         # Pass 3: histograms of brackets small enough to gather.
-        ready = [t for t in targets if not t.done and (t.size <= max_collect or last_round)]
+        ready = [t for t in targets if not t.done and t.size <= max_collect]
         if ready:
             # One shuffle for all targets: each row lists the brackets it falls in.
             tagged = F.filter(
@@ -129,7 +132,7 @@ def _original_ranks(wanted: dict[str, dict[int, int]]) -> list[int]:
 
 def exact_quantiles(
     df: DataFrame, columns: list[str], probs: list[float], *, accuracy: int = 10_000,
-    max_collect: int = 50_000, max_rounds: int = 6, nan_as_null: bool = True,
+    max_collect: int = 50_000, nan_as_null: bool = True,
 ) -> dict[str, list[float | None]]:
     """Exact linear-interpolated quantiles of each column; NULLs are ignored."""
     if not columns:
@@ -158,7 +161,7 @@ def exact_quantiles(
             plan[c].append((i, j, pos - i))
             wanted.setdefault(c, {})[i] = n
             wanted[c][j] = n
-    stats = _order_statistics(src, wanted, accuracy, max_collect, max_rounds) if wanted else {}
+    stats = _order_statistics(src, wanted, accuracy, max_collect) if wanted else {}
     out: dict[str, list[float | None]] = dict(direct)
     for c in columns:
         if c in direct:

@@ -210,6 +210,15 @@ def entity_errors(pred: DataFrame, entity: str = "artist_id", top: int = 8) -> D
     return m.orderBy(F.desc("n"), F.asc(entity)).limit(top).select(entity, "n", "mae", "r2")
 
 
+def entity_series(
+    pred: DataFrame, entities: DataFrame, entity: str = "artist_id", period: str = "week",
+) -> DataFrame:
+    """Predictions of the listed entities, numbered from 1 by period, truth and prediction."""
+    place = F.row_number().over(Window.partitionBy(entity).orderBy(period, "y_true", "y_pred"))
+    return pred.join(entities.select(entity), entity, "left_semi").select(
+        entity, place.cast("bigint").alias("position"), period, "y_true", "y_pred")
+
+
 def period_errors(pred: DataFrame, period: str = "week") -> DataFrame:
     """n, MAE and RMSE per period."""
     return regression_metrics(pred, [period]).select(period, "n", "mae", "rmse")

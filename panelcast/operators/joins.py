@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A right side at most this many rows is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def cohort_semi_join(df: DataFrame, cohort: DataFrame, entity: str = "artist_id") -> DataFrame:
     """Rows of ``df`` whose entity is in ``cohort``; never duplicates a row.
@@ -34,19 +31,10 @@ def join_period_facts(
     return left.join(right, keys, "left")
 
 
-def join_static_attributes(
-    left: DataFrame, dim: DataFrame, entity: str = "artist_id", broadcast_rows: int | None = None,
-) -> DataFrame:
-    """Left join of an entity-level table on the entity alone; repeats fan out.
-
-    ``broadcast_rows`` is the caller's known bound on ``dim``; when it is under
-    the limit the dimension is broadcast, otherwise Spark (with AQE) decides.
-    """
+def join_static_attributes(left: DataFrame, dim: DataFrame, entity: str = "artist_id") -> DataFrame:
+    """Left join of an entity-level table on the entity alone; repeats fan out."""
     cols = [c for c in dim.columns if c != entity and c not in left.columns]
-    right = dim.select(entity, *cols)
-    if broadcast_rows is not None and broadcast_rows <= BROADCAST_ROW_LIMIT:
-        right = F.broadcast(right)
-    return left.join(right, entity, "left")
+    return left.join(dim.select(entity, *cols), entity, "left")
 
 
 def outer_join_all(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -7,12 +7,11 @@ are parameters; the defaults are the project's:
 
 1. candidates: numeric columns other than the keys and the target (and the
    running total in cumulative mode, unless it is explicitly included);
-2. candidates whose lower-cased name contains a lag keyword are lagged, and
-   the first ``rolling_limit`` of them get trailing means and stds;
-3. the first ``growth_limit`` candidates containing a growth keyword get
-   one- and four-row growth;
-4. features are the columns ending in a selected lag suffix or containing a
-   feature marker, minus any whose name contains the target's name.
+2. candidates whose lower-cased name contains a lag keyword are lagged and get
+   trailing means and stds;
+3. candidates containing a growth keyword get one- and four-row growth;
+4. features are the columns ending in a lag suffix or containing a feature
+   marker, minus any whose name contains the target's name.
 """
 
 from __future__ import annotations
@@ -38,9 +37,6 @@ class FeatureConfig:
     include_cumulative_features: bool = False
     lag_keywords: tuple[str, ...] = ("stream", "follower", "engagement", "ticket", "sales")
     growth_keywords: tuple[str, ...] = ("stream", "follower")
-    rolling_limit: int = 5
-    growth_limit: int = 3
-    selected_lags: tuple[int, ...] = (1, 2, 4)
     markers: tuple[str, ...] = ("_roll", "_growth", "_momentum", "_acceleration")
     # 0: the label at the current row (growth mode) or the next running total
     # (cumulative mode); 1: the next row's growth, a true one-step forecast.
@@ -79,16 +75,16 @@ def engineer_features(
     lagged = [c for c in candidates if _has(c, cfg.lag_keywords)]
     if lagged:
         df = W.add_lags(df, spec, lagged, cfg.lags)
-        df = W.add_rolling(df, spec, lagged[: cfg.rolling_limit], cfg.rolling_windows,
+        df = W.add_rolling(df, spec, lagged, cfg.rolling_windows,
                            min_periods_pct=cfg.min_periods_pct)
-    growth = [c for c in candidates if _has(c, cfg.growth_keywords)][: cfg.growth_limit]
+    growth = [c for c in candidates if _has(c, cfg.growth_keywords)]
     if growth:
         df = W.add_growth(df, spec, growth, (1, 4), name="{col}_growth_{p}w")
     if target in df.columns:
         df = W.add_momentum(df, spec, target)
         df = W.add_acceleration(df, spec, target)
 
-    suffixes = tuple(f"_lag{k}" for k in cfg.selected_lags)
+    suffixes = tuple(f"_lag{k}" for k in cfg.lags)
     names = [
         c for c in df.columns
         if (c.endswith(suffixes) or any(m in c for m in cfg.markers)) and target not in c

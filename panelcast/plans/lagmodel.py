@@ -22,6 +22,7 @@ from panelcast.operators import outliers as O
 from panelcast.operators import validation as V
 from panelcast.operators import windows as W
 from panelcast.operators.filters import complete_cases as keep_complete
+from panelcast.operators.margin import fit_margin, margin
 from panelcast.plans.loading import load_stream_weeks
 from panelcast.spec import SERIES
 
@@ -173,7 +174,10 @@ def gradient_boosting_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _classifier_test_predictions(spark, data_dir, "svm_classifier")
+    """Whether plays rose, by the linear maximum-margin classifier with C = 1."""
+    ms = modelling_set(spark, data_dir)
+    side = margin(SCALED, fit_margin(ms.train, SCALED, "up", C=1.0))
+    return ms.test.select(*KEYS, "up", (side > 0).cast("int").alias("prediction"))
 
 
 def predict_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +285,12 @@ def entity_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.entity_errors(linear_regression(spark, data_dir))
 
 
+def entity_prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted log label in week order, for the artists of ``entity_errors``."""
+    pred = linear_regression(spark, data_dir)
+    return E.entity_series(pred, E.entity_errors(pred))
+
+
 def period_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and row count of least-squares test predictions per week."""
     return E.period_errors(linear_regression(spark, data_dir))

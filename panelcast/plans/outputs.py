@@ -124,13 +124,15 @@ def ingest_weekly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel widened with the cumulative label and all features; the ordered
-    feature list is written beside the table."""
-    out = run_dir(spark, "growth_features")
-    wide, names = engineer_features(weekly_panel(spark, data_dir).panel, PANEL_ORDER, FeatureConfig())
-    spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string") \
-        .coalesce(1).write.parquet(f"{out}/feature_names")
-    return wide
+    """The panel widened with the cumulative label and all features; ``feature_names``
+    lists the columns to model with."""
+    return engineer_features(weekly_panel(spark, data_dir).panel, PANEL_ORDER, FeatureConfig())[0]
+
+
+def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered feature list of ``engineer_growth_features``, numbered from 1."""
+    _, names = engineer_features(weekly_panel(spark, data_dir).panel, PANEL_ORDER, FeatureConfig())
+    return spark.createDataFrame(list(enumerate(names, 1)), "position int, feature_name string")
 
 
 RESULT_MODELS = ("linear_regression", "ridge_regression")

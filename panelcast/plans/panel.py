@@ -42,9 +42,11 @@ ACTIVITY = [
 ]
 SOCIAL = ["max_following", "engagement_rate", "avg_likes", "avg_comments", "avg_views"]
 
-# Panel order for forward fill: week, then plays (NULLs first); the social
-# columns break remaining ties so repeated weeks fill the same way every run.
-PANEL_ORDER = PanelSpec(order=("week", "number_of_streams", *SOCIAL))
+# Panel order: week, then plays (NULLs first); the social columns and then all
+# others break ties, so repeated weeks give the same fills, lags and labels in
+# every run. Rows that still tie are equal.
+_LEADING = ("week", "number_of_streams", *SOCIAL)
+PANEL_ORDER = PanelSpec(order=(*_LEADING, *[c for c in PANEL_COLUMNS if c not in ("artist_id", *_LEADING)]))
 
 
 @dataclass

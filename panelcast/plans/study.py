@@ -94,7 +94,7 @@ def prepare(spark: SparkSession, data_dir: str, cfg: StudyConfig):
     label = cfg.features.label
     rows = materialize(complete_cases(wide, KEYS, names, label))
     rows = O.treat_outliers(rows, label, "y", cfg.outlier_method, cfg.outlier_threshold)
-    split = V.temporal_split(rows, ["week", "artist_id", label], cfg.test_size)
+    split = V.temporal_split(rows, ["week", "artist_id", label, *names], cfg.test_size)
     return p, panel, names, split
 
 

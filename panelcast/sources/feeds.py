@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from panelcast.functions.columns import iso_week_key, nan_to_null
 from panelcast.operators.aggregates import distinct_count_per_key, merge_sources_sum, union_sources
@@ -65,13 +65,16 @@ def read_feed(
     ``fmt`` is ``parquet`` or ``csv`` (headed text); by default the feed is
     looked up as ``<table>.parquet``, then ``<table>.csv``.
     """
-    schema = FEEDS[table]
+    declared = {f.name: f for f in FEEDS[table]}
     df = None
     for f in ([fmt] if fmt else ["parquet", "csv"]):
-        reader = spark.read.schema(schema)
+        reader = spark.read.option("header", True)
         path = feed_path(data_dir, table, f)
         try:
-            df = reader.option("header", True).csv(path) if f == "csv" else reader.parquet(path)
+            # Declared types hold for the columns that the file has; none are made up.
+            there = getattr(reader, f)(path).columns
+            known = StructType([declared.get(c, StructField(c, StringType())) for c in there if c in declared or f == "csv"])
+            df = getattr(reader.schema(known), f)(path).select(*[c for c in declared if c in there])
             break
         except AnalysisException as err:
             if not _missing(err):
@@ -148,8 +151,9 @@ def market_counts(feeds: dict[str, DataFrame | None]) -> DataFrame | None:
     if not parts:
         return None
     joined = outer_join_all(parts, ["artist_id", "week"])
-    present = [c for c in feeds if c in joined.columns]
-    return joined.select("artist_id", "week", *present)
+    return joined.select("artist_id", "week", *[
+        F.col(c) if c in joined.columns else F.lit(None).cast("bigint").alias(c) for c in feeds
+    ])
 
 
 def audience_static(audience: DataFrame | None, wanted: list[str] = AUDIENCE_FEATURES) -> DataFrame | None:
@@ -173,15 +177,25 @@ def load_social_weeks(spark: SparkSession, data_dir: str, platform: str = PLATFO
     return df
 
 
-def load_ticket_weeks(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    return ticket_weeks([read_feed(spark, data_dir, t, required=False) for t in TICKET_FEEDS])
+def absent_feed(spark: SparkSession, table: str) -> DataFrame:
+    """An optional feed that was not delivered, as a typed table without rows."""
+    return spark.createDataFrame([], FEEDS[table])
 
 
-def load_market_counts(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    return market_counts(
-        {out: read_feed(spark, data_dir, t, required=False) for out, t in MARKET_FEEDS.items()}
-    )
+def load_ticket_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = [read_feed(spark, data_dir, t, required=False) for t in TICKET_FEEDS]
+    if all(f is None for f in found):
+        found = [absent_feed(spark, t) for t in TICKET_FEEDS]
+    return ticket_weeks(found)
+
+
+def load_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = {out: read_feed(spark, data_dir, t, required=False) for out, t in MARKET_FEEDS.items()}
+    if all(f is None for f in found.values()):
+        found = {out: absent_feed(spark, t) for out, t in MARKET_FEEDS.items()}
+    return market_counts(found)
 
 
-def load_audience_static(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    return audience_static(read_feed(spark, data_dir, "artist_instagram", required=False))
+def load_audience_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = read_feed(spark, data_dir, "artist_instagram", required=False)
+    return audience_static(absent_feed(spark, "artist_instagram") if found is None else found)

@@ -4,11 +4,9 @@ A feed folder is read as a file stream (each delivered file is new input).
 Progress and aggregation state live in a checkpoint, so a query that stops
 and restarts resumes where it left off: no row is counted twice or lost.
 
-Results go to a changelog table: each micro-batch's updated rows are written
-to their own ``batch_id=N`` folder, overwritten if the batch is replayed, so
-writes are idempotent. The current table is the latest row per key across
-batches (``current``). Late rows for old weeks simply update their key; no
-watermark drops them.
+Results go to a stored table with one row per key: each micro-batch merges its
+updated rows into the last version and writes the next (``KeyedTable``). Late rows
+for old weeks simply update their key; no watermark drops them.
 """
 
 from __future__ import annotations
@@ -28,38 +26,67 @@ MARKET_PLAYS = "artist_mstreams_dma_week"
 
 
 def read_feed_stream(
-    spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The feed's files under ``source_dir`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(FEEDS[table]).option(
-        "pathGlobFilter", file_glob or f"{table}*.parquet")
+    """The feed below ``source_dir`` as a stream with the declared schema: files, or
+    folders of part files, whose names begin with the table's. A limit of files per
+    batch is the caller's choice; without one a batch takes all that is there."""
+    reader = spark.readStream.schema(FEEDS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
-class ChangelogSink:
-    """Per-batch folders of updated rows; the current table is the latest per key."""
+class KeyedTable:
+    """A stored table with one row per key, replaced as a whole by every batch.
+
+    Each batch merges its rows into the last complete version and writes the next;
+    a replayed batch writes the same version again. Versions that this object wrote
+    are removed once two newer ones are complete.
+    """
 
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self._written: list[int] = []
+
+    def _files(self, spark: SparkSession):
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(spark._jsc.hadoopConfiguration()), root
+
+    def _location(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        """Complete versions, oldest first."""
+        fs, root = self._files(spark)
+        if not fs.exists(root):
+            return []
+        child = spark._jvm.org.apache.hadoop.fs.Path
+        found = [f.getPath() for f in fs.listStatus(root)]
+        return sorted(int(p.getName().split("=")[1]) for p in found if fs.exists(child(p, "_SUCCESS")))
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        spark = df.sparkSession
+        rows = df.drop(*self.order).persist()
+        earlier = [v for v in self.versions(spark) if v < batch_id]
+        merged = rows
+        if earlier:
+            before = spark.read.schema(rows.schema).parquet(self._location(earlier[-1]))
+            merged = before.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+        merged.write.mode("overwrite").parquet(self._location(batch_id))
+        rows.unpersist()
+        self._written.append(batch_id)
+        fs, _ = self._files(spark)
+        while len(self._written) > 2:
+            fs.delete(spark._jvm.org.apache.hadoop.fs.Path(self._location(self._written.pop(0))), True)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        rank = F.struct(F.col("batch_id"), *[F.col(c) for c in self.order])
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("v"))
-        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values if c not in self.order])
+        return spark.read.parquet(self._location(self.versions(spark)[-1]))
 
 
-def run_to_end(stream: DataFrame, sink: ChangelogSink, checkpoint: str, output_mode: str = "update",
+def run_to_end(stream: DataFrame, sink: KeyedTable, checkpoint: str, output_mode: str = "update",
                restarts: int = 0) -> None:
     """Process everything available, resuming from ``checkpoint``; each restart
     starts the query again from its checkpoint."""
@@ -94,7 +121,7 @@ def market_counts(stream: DataFrame) -> DataFrame:
 def maintain(
     spark: SparkSession, stream: DataFrame, keys: Sequence[str], out: str, restarts: int = 1,
 ) -> DataFrame:
-    sink = ChangelogSink(f"{out}/table", keys)
+    sink = KeyedTable(f"{out}/table", keys)
     run_to_end(stream, sink, f"{out}/checkpoint", restarts=restarts)
     return sink.current(spark)
 
@@ -103,14 +130,14 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spotify plays totals and row counts per artist and week, kept by a
     restartable stream over the plays feed."""
     out = run_dir(spark, "stream_weekly_totals")
-    stream = read_feed_stream(spark, data_dir, PLAYS, max_files_per_trigger=1)
+    stream = read_feed_stream(spark, data_dir, PLAYS)
     return maintain(spark, weekly_totals(stream), ["artist_id", "week"], out)
 
 
 def stream_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct-market counts per artist and week kept by a restartable stream."""
     out = run_dir(spark, "stream_market_counts")
-    stream = read_feed_stream(spark, data_dir, MARKET_PLAYS, max_files_per_trigger=1)
+    stream = read_feed_stream(spark, data_dir, MARKET_PLAYS)
     return maintain(spark, market_counts(stream), ["artist_id", "week"], out)
 
 
@@ -123,7 +150,7 @@ def deliveries_with_arrival(stream: DataFrame) -> DataFrame:
     return stream.select("*", *[F.col(f"_metadata.{c}").alias(c) for c in ARRIVAL])
 
 
-def upsert_batch(sink: ChangelogSink):
+def upsert_batch(sink: KeyedTable):
     """foreachBatch body: the last-arriving row per key of this delivery."""
     def write(df: DataFrame, batch_id: int) -> None:
         rows = df.where(F.col("artist_id").isNotNull() & F.col("platform_id").isNotNull()
@@ -139,8 +166,8 @@ def upsert_weekly_streams(spark: SparkSession, data_dir: str, restarts: int = 1)
     """Each plays delivery merged into a fact table keyed by artist, platform and
     week; a restated row replaces the earlier value for its key."""
     out = run_dir(spark, "upsert_weekly_streams")
-    sink = ChangelogSink(f"{out}/table", UPSERT_KEYS, order=ARRIVAL)
-    stream = deliveries_with_arrival(read_feed_stream(spark, data_dir, PLAYS, max_files_per_trigger=1))
+    sink = KeyedTable(f"{out}/table", UPSERT_KEYS, order=ARRIVAL)
+    stream = deliveries_with_arrival(read_feed_stream(spark, data_dir, PLAYS))
     for _ in range(restarts + 1):
         (stream.writeStream.foreachBatch(upsert_batch(sink))
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()

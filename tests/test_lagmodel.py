@@ -173,17 +173,33 @@ def test_classifiers_beat_the_majority_class(spark, sf001, modelling, job):
     assert (out.prediction == out.up).mean() >= majority
 
 
-def test_linear_svm_beats_every_constant_margin(spark, sf001, modelling):
-    from pyspark.ml.functions import vector_to_array
-
-    ms, model = LM.fitted(spark, sf001, "svm_classifier")
-    raw = model.transform(ms.train).select("up", vector_to_array("rawPrediction")[1].alias("m")).toPandas()
-    sign = np.where(raw.up == 1, 1.0, -1.0)
-    hinge = np.maximum(0, 1 - sign * raw.m).mean()
-    share = raw.up.mean()
-    assert hinge <= 2 * min(share, 1 - share) + 1e-6
-    out = LM.svm_classifier(spark, sf001).toPandas()
-    assert set(out.prediction.unique()) <= {0, 1}
+def test_margin_classifier_reaches_the_minimum(spark):
+    from panelcast.operators.margin import fit_margin
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 2)) * [1, 5]
+    up = (x @ [1.5, -0.3] + 0.4 + rng.normal(size=400) > 0).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(u)) for r, u in zip(x, up)], "a double, b double, up int")
+    w, s = fit_margin(df, ["a", "b"], "up"), np.where(up == 1, 1.0, -1.0)
+
+    def loss(v):
+        return (v[:2] @ v[:2]) / 2 + np.maximum(0, 1 - s * (x @ v[:2] + v[2])).sum()
+
+    # The loss is convex: no small move in any direction may lower it noticeably.
+    for size in (1e-3, 1e-2, 0.1, 1.0):
+        for step in rng.normal(size=(300, 3)):
+            assert loss(w + size * step) >= loss(w) * (1 - 1e-5)
+
+
+def test_entity_series_gives_the_entity_errors(spark, sf001):
+    series, errors = LM.entity_prediction_series(spark, sf001).toPandas(), LM.entity_errors(spark, sf001).toPandas()
+    assert set(series.artist_id) == set(errors.artist_id)
+    for r in errors.itertuples():
+        g = series[series.artist_id == r.artist_id].sort_values("position")
+        assert g.position.tolist() == list(range(1, r.n + 1)) and g.week.is_monotonic_increasing
+        error = g.y_true - g.y_pred
+        assert np.isclose(error.abs().mean(), r.mae)
+        assert np.isclose(1 - (error**2).sum() / ((g.y_true - g.y_true.mean()) ** 2).sum(), r.r2)
 
 
 def test_probabilities_and_errors(spark, sf001, modelling):

@@ -70,7 +70,7 @@ def test_headed_csv_feeds_load_like_parquet(spark, sf001, tmp_path):
          .csv(str(tmp_path / f"{t}.csv")))
     from_csv = L.load_stream_weeks(spark, str(tmp_path))
     assert_matches(from_csv, Q.STREAM_WEEKS_SQL, sf001)
-    assert L.load_ticket_weeks(spark, str(tmp_path)) is None
+    assert L.load_ticket_weeks(spark, str(tmp_path)).count() == 0
     assert L.join_period_facts(spark, str(tmp_path)).count() == L.join_period_facts(spark, sf001).count()
 
 
@@ -78,3 +78,34 @@ def test_missing_plays_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         L.load_stream_weeks(spark, str(tmp_path))
     assert L.load_social_weeks(spark, str(tmp_path)).count() == 0
+
+
+def without_feeds(spark, src, out, absent, dropped=()):
+    """The feeds of ``src`` but for ``absent`` ones, less the ``dropped`` columns."""
+    from panelcast.sources.schemas import FEEDS
+
+    for t in set(FEEDS) - set(absent):
+        spark.read.parquet(f"{src}/{t}.parquet").drop(*dropped).write.parquet(f"{out}/{t}.parquet")
+    return str(out)
+
+
+def test_absent_optional_feeds_are_empty_tables(spark, sf0001, tmp_path):
+    from panelcast.sources.schemas import FEEDS
+
+    bare = without_feeds(spark, sf0001, tmp_path / "bare", set(FEEDS) - {"artist_mstreams_week"})
+    for job in (L.load_social_weeks, L.load_ticket_weeks, L.load_market_counts, L.load_audience_static):
+        full, empty = job(spark, sf0001), job(spark, bare)
+        assert empty.count() == 0 and empty.dtypes == full.dtypes
+    plays = L.load_stream_weeks(spark, sf0001).count()
+    assert L.join_static_attributes(spark, bare).count() == plays
+    assert L.join_coverage(spark, bare).count() == L.join_coverage(spark, sf0001).count()
+    one = without_feeds(spark, sf0001, tmp_path / "one", {"lsecondaryticket_artist_dma_week"})
+    counts = L.load_market_counts(spark, one)
+    assert counts.columns == L.load_market_counts(spark, sf0001).columns
+    assert counts.where("dma_count_tickets_l is not null").count() == 0
+
+
+def test_absent_columns_stay_absent(spark, sf0001, tmp_path):
+    cut = without_feeds(spark, sf0001, tmp_path / "cut", (), ["platform_name", "avg_likes"])
+    assert L.filter_platform(spark, cut).count() == spark.read.parquet(f"{sf0001}/artist_mstreams_week.parquet").count()
+    assert set(L.select_available(spark, sf0001).columns) - set(L.select_available(spark, cut).columns) == {"avg_likes"}

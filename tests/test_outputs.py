@@ -51,10 +51,11 @@ def test_saved_linear_model_scores_latest_weeks(spark, sf001):
 
 
 @pytest.mark.parametrize("lags,windows,leak,expected", [
-    ((1, 2, 4), (4, 8), False, 71),
-    ((1,), (4,), False, 31),
-    ((1, 2, 4, 8), (4, 8, 12), False, 81),
-    ((1, 2, 4), (4, 8), True, 74),
+    # 15 key columns: a lag each, two statistics per window; 11 growing columns twice.
+    ((1, 2, 4), (4, 8), False, 15 * (3 + 4) + 22),
+    ((1,), (4,), False, 15 * (1 + 2) + 22),
+    ((1, 2, 4, 8), (4, 8, 12), False, 15 * (4 + 6) + 22),
+    ((1, 2, 4), (4, 8), True, 16 * (3 + 4) + 24),
 ])
 def test_feature_counts_follow_the_column_rules(spark, sf001, lags, windows, leak, expected):
     cfg = FeatureConfig(lags=lags, rolling_windows=windows, include_cumulative_features=leak)
@@ -66,7 +67,7 @@ def test_feature_counts_follow_the_column_rules(spark, sf001, lags, windows, lea
 
 def test_study_writes_and_reloads_results(spark, sf001):
     res = study.run_study(spark, sf001, study.StudyConfig(models=("linear_regression",)))
-    assert len(res.feature_names) == 71
+    assert len(res.feature_names) == 127
     comp = res.comparison.collect()
     assert len(comp) == 1 and comp[0]["rank"] == 1 and comp[0]["family"] == "linear"
     n_rows = res.modelling.count()
@@ -86,3 +87,22 @@ def test_sweep_configs_cover_four_runs():
     assert cfgs["random_forest_10_folds"].cv_folds == 10
     assert cfgs["with_leakage_comparison"].features.include_cumulative_features
     assert replace(cfgs["baseline_linear_minimal"]).features.lags == (1,)
+
+
+def test_labels_do_not_depend_on_row_order(spark, sf001):
+    from panelcast.operators.impute import materialize
+
+    panel = materialize(weekly_panel(spark, sf001).panel)
+    label = FeatureConfig().label
+    a, b = (
+        engineer_features(panel.repartition(n).sortWithinPartitions(F.rand(n)), PANEL_ORDER)[0].select("artist_id", "week", label)
+        for n in (3, 7)
+    )
+    assert a.exceptAll(b).count() == 0
+
+
+def test_feature_names_in_order(spark, sf001):
+    names = [r.feature_name for r in outputs.feature_names(spark, sf001).orderBy("position").collect()]
+    assert len(names) == 127 and names[0].endswith("_lag1")
+    assert [n for n in names if "_lag" in n] == names[:45]
+    assert [n for n in names if "_growth_" in n] == names[105:]

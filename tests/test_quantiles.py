@@ -37,3 +37,15 @@ def test_row_positions_cover_every_row_once(spark):
     by_pos = sorted(pos, key=lambda r: r["row_pos"])
     keys = [(r["k"], r["id"]) for r in by_pos]
     assert keys == sorted(keys)
+
+
+def test_gathers_stay_bounded_where_one_value_fills_half(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = np.concatenate((np.zeros(20_000), rng.permutation(20_000) + 1.0))
+    df = spark.createDataFrame([(float(v),) for v in x], "x double").repartition(4)
+    gathered = []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: gathered.append(out := collect(self)) or out)
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.500013, 0.9], accuracy=100, max_collect=500)
+    np.testing.assert_allclose(got["x"], np.quantile(x, [0.25, 0.5, 0.500013, 0.9]))
+    assert max(map(len, gathered), default=0) <= 500 * 8

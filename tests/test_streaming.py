@@ -40,11 +40,19 @@ def test_restart_counts_every_row_once(spark, sf001):
     out = tempfile.mkdtemp(prefix="stream-out-")
     stream = weekly.weekly_totals(weekly.read_feed_stream(spark, folder, "artist_mstreams_week",
                                                          max_files_per_trigger=1))
-    sink = weekly.ChangelogSink(f"{out}/table", ["artist_id", "week"])
+    sink = weekly.KeyedTable(f"{out}/table", ["artist_id", "week"])
     weekly.run_to_end(stream, sink, f"{out}/checkpoint")
     deliver(folder, "artist_mstreams_week", parts[2:], 2)  # arrive after the first stop
     weekly.run_to_end(stream, sink, f"{out}/checkpoint", restarts=1)
     assert_matches(sink.current(spark), Q.WEEKLY_TOTALS_SQL, sf001)
+    stored = sink.current(spark)
+    assert stored.count() == stored.select("artist_id", "week").distinct().count()
+    assert 0 < len(sink.versions(spark)) <= 3
+
+
+def test_feed_stored_as_a_folder(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/artist_mstreams_week.parquet").repartition(5).write.parquet(f"{tmp_path}/artist_mstreams_week.parquet")
+    assert_matches(weekly.stream_weekly_totals(spark, str(tmp_path)), Q.WEEKLY_TOTALS_SQL, sf001)
 
 
 def test_upsert_keeps_last_arrival(spark, sf001):
