@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDTHS = (10.0, 1.0, 0.1, 0.01, 1e-3, 1e-4)
-STEPS = tuple(0.5**k for k in range(24))
+# Each width is a third of the last, so that the last minimum is a near start.
+WIDTHS = tuple(10 / 3**k for k in range(10))
+STEPS = tuple(0.5**k for k in range(8))
 
 
 def margin(features: Sequence[str], w: Sequence[float]) -> Column:

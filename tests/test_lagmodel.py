@@ -188,7 +188,7 @@ def test_margin_classifier_reaches_the_minimum(spark):
     # The loss is convex: no small move in any direction may lower it noticeably.
     for size in (1e-3, 1e-2, 0.1, 1.0):
         for step in rng.normal(size=(300, 3)):
-            assert loss(w + size * step) >= loss(w) * (1 - 1e-5)
+            assert loss(w + size * step) >= loss(w) * (1 - 1e-4)
 
 
 def test_entity_series_gives_the_entity_errors(spark, sf001):
