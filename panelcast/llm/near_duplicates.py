@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.shingles import WordHashes, shingle_hashes
 from panelcast.llm.sketching import band_keys, bin_bounds, sketch
-from panelcast.llm.tables import Forest, components, gather, runs, split_pairs, stage
+from panelcast.llm.tables import Forest, components, gather, join_narrow, runs, split_pairs, stage
 
 BANDS, ROWS = 20, 5
 SLACK = 0.2
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     groups = components(alike).withColumnRenamed("component", "group")
     sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
     sets = (
-        texts.withColumnRenamed("doc_id", "id").join(groups.join(sizes, "group"), "id")
+        join_narrow(texts.withColumnRenamed("doc_id", "id"), groups.join(sizes, "group"), "id")
         .mapInPandas(_sets(size), "id long, group long, members long, shingles binary")
         .dropDuplicates(["id"])
     )
