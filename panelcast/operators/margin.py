@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Each width is a third of the last, so that the last minimum is a near start.
 WIDTHS = tuple(10 / 3**k for k in range(10))
-STEPS = tuple(0.5**k for k in range(8))
+STEPS = tuple(0.25**k for k in range(10))
 
 
 def margin(features: Sequence[str], w: Sequence[float]) -> Column:
