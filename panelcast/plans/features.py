@@ -16,7 +16,7 @@ are parameters; the defaults are the project's:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +63,9 @@ def engineer_features(
     if cumulative and not cfg.include_cumulative_features:
         exclude.append(cfg.cumulative_col)
     candidates = numeric_columns(panel, exclude=exclude)
+    # The rows of an artist are numbered once; over a hundred windows then sort by one column.
+    panel = panel.withColumn("_place", F.row_number().over(spec.window()))
+    spec = replace(spec, order=("_place",))
 
     if cumulative:
         df = W.add_next_value(panel, spec, cfg.cumulative_col, label)
@@ -84,6 +87,7 @@ def engineer_features(
         df = W.add_momentum(df, spec, target)
         df = W.add_acceleration(df, spec, target)
 
+    df = df.drop("_place")
     suffixes = tuple(f"_lag{k}" for k in cfg.lags)
     names = [
         c for c in df.columns

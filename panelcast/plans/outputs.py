@@ -18,7 +18,7 @@ from panelcast.operators import windows as W
 from panelcast.plans import lagmodel as LM
 from panelcast.plans.features import FeatureConfig, engineer_features
 from panelcast.plans.loading import cohort, load_stream_weeks
-from panelcast.plans.panel import PANEL_ORDER, weekly_panel
+from panelcast.plans.panel import ROW_ORDER, weekly_panel
 from panelcast.session import run_dir
 from panelcast.sources import feeds
 from panelcast.sources import results as R
@@ -126,12 +126,12 @@ def ingest_weekly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def engineer_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel widened with the cumulative label and all features; ``feature_names``
     lists the columns to model with."""
-    return engineer_features(weekly_panel(spark, data_dir).panel, PANEL_ORDER, FeatureConfig())[0]
+    return engineer_features(weekly_panel(spark, data_dir).panel, ROW_ORDER, FeatureConfig())[0]
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered feature list of ``engineer_growth_features``, numbered from 1."""
-    _, names = engineer_features(weekly_panel(spark, data_dir).panel, PANEL_ORDER, FeatureConfig())
+    _, names = engineer_features(weekly_panel(spark, data_dir).panel, ROW_ORDER, FeatureConfig())
     return spark.createDataFrame(list(enumerate(names, 1)), "position int, feature_name string")
 
 

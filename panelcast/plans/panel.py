@@ -42,11 +42,14 @@ ACTIVITY = [
 ]
 SOCIAL = ["max_following", "engagement_rate", "avg_likes", "avg_comments", "avg_views"]
 
-# Panel order: week, then plays (NULLs first); the social columns and then all
-# others break ties, so repeated weeks give the same fills, lags and labels in
-# every run. Rows that still tie are equal.
-_LEADING = ("week", "number_of_streams", *SOCIAL)
-PANEL_ORDER = PanelSpec(order=(*_LEADING, *[c for c in PANEL_COLUMNS if c not in ("artist_id", *_LEADING)]))
+# Order for repair: week, then plays (NULLs first), then the social columns that
+# forward fill reads, so that repeated weeks fill the same way every run.
+PANEL_ORDER = PanelSpec(order=("week", "number_of_streams", *SOCIAL))
+# Order for features: all other columns break the ties left, so that lags and labels
+# are the same in every run. Rows that still tie are equal.
+ROW_ORDER = PanelSpec(order=(
+    *PANEL_ORDER.order, *[c for c in PANEL_COLUMNS if c not in ("artist_id", *PANEL_ORDER.order)],
+))
 
 
 @dataclass

@@ -84,18 +84,25 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def prepare(spark: SparkSession, data_dir: str, cfg: StudyConfig):
-    """Panel (repaired if configured), features and the split modelling set."""
+def study_panel(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> P.Panel:
+    """The stored panel (repaired if configured) and its cohort; studies can share it."""
     p = P.weekly_panel(spark, data_dir, cfg.n_artists, cfg.min_weeks)
     panel = materialize(p.panel)
     if cfg.impute:
         panel, _, _ = smart_impute(panel, P.PANEL_ORDER, P.DEMOGRAPHIC, P.ACTIVITY, P.SOCIAL, count=False)
-    wide, names = engineer_features(panel, P.PANEL_ORDER, cfg.features)
+        panel = materialize(panel)
+    return P.Panel(panel, p.cohort)
+
+
+def prepare(p: P.Panel, cfg: StudyConfig):
+    """Feature names and the split modelling set."""
+    panel = p.panel
+    wide, names = engineer_features(panel, P.ROW_ORDER, cfg.features)
     label = cfg.features.label
     rows = materialize(complete_cases(wide, KEYS, names, label))
     rows = O.treat_outliers(rows, label, "y", cfg.outlier_method, cfg.outlier_threshold)
-    split = V.temporal_split(rows, ["week", "artist_id", label, *names], cfg.test_size)
-    return p, panel, names, split
+    split = V.temporal_split(rows, ["week", "artist_id", label, F.xxhash64(*names)], cfg.test_size)
+    return names, split
 
 
 def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig) -> DataFrame:
@@ -107,9 +114,13 @@ def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig) -> DataFram
     return E.regression_metrics(preds, ["fold"]).withColumn("model", F.lit(name))
 
 
-def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig()) -> StudyResult:
+def run_study(
+    spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig(), base: P.Panel | None = None,
+) -> StudyResult:
+    """One study; ``base`` is a panel from ``study_panel`` to use instead of a new one."""
     names = [M.canonical(m) for m in (ALL_MODELS if cfg.models == ("all",) else cfg.models)]
-    p, panel, feats, split = prepare(spark, data_dir, cfg)
+    p = base or study_panel(spark, data_dir, cfg)
+    feats, split = prepare(p, cfg)
     scaler = V.fit_standard_scaler(split.where(F.col("split") == "train"), feats)
     scaled = [f"{c}_s" for c in feats]
     rows = scaler.transform(split)
@@ -141,7 +152,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig
     ranked = imp.withColumn("rank", F.row_number().over(
         Window.partitionBy("model").orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
     counts = split.groupBy("split").count().collect()
-    summary_row = agg.dataset_summary(panel).first().asDict()
+    summary_row = agg.dataset_summary(p.panel).first().asDict()
     summary = {
         "data": summary_row,
         "n_features": len(feats),
@@ -187,10 +198,12 @@ def sweep_configs(base: StudyConfig = StudyConfig()) -> dict[str, StudyConfig]:
 
 def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sweep run's comparison table, stacked with a run label. The runs are
-    independent studies and are submitted concurrently."""
+    independent studies of one panel and are submitted concurrently."""
+    base = study_panel(spark, data_dir, StudyConfig())
+
     def one(item):
         run, cfg = item
-        res = run_study(spark, data_dir, cfg)
+        res = run_study(spark, data_dir, cfg, base)
         table = res.comparison.select(F.lit(run).alias("run"), "*",
                                       F.lit(len(res.feature_names)).alias("n_features"))
         return materialize(table)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.plans import loading_sql, outputs, outputs_sql, study
 from panelcast.plans.features import FeatureConfig, engineer_features
 from panelcast.plans.loading import load_stream_weeks
-from panelcast.plans.panel import PANEL_ORDER, weekly_panel
+from panelcast.plans.panel import ROW_ORDER, weekly_panel
 from panelcast.sources import results as R
 from tests.oracle import assert_matches, rows_of
 
@@ -59,7 +59,7 @@ def test_saved_linear_model_scores_latest_weeks(spark, sf001):
 ])
 def test_feature_counts_follow_the_column_rules(spark, sf001, lags, windows, leak, expected):
     cfg = FeatureConfig(lags=lags, rolling_windows=windows, include_cumulative_features=leak)
-    _, names = engineer_features(weekly_panel(spark, sf001).panel, PANEL_ORDER, cfg)
+    _, names = engineer_features(weekly_panel(spark, sf001).panel, ROW_ORDER, cfg)
     assert len(names) == expected
     assert not any("number_of_streams" in n for n in names)
     assert "max_following_lag1" not in names
@@ -95,7 +95,7 @@ def test_labels_do_not_depend_on_row_order(spark, sf001):
     panel = materialize(weekly_panel(spark, sf001).panel)
     label = FeatureConfig().label
     a, b = (
-        engineer_features(panel.repartition(n).sortWithinPartitions(F.rand(n)), PANEL_ORDER)[0].select("artist_id", "week", label)
+        engineer_features(panel.repartition(n).sortWithinPartitions(F.rand(n)), ROW_ORDER)[0].select("artist_id", "week", label)
         for n in (3, 7)
     )
     assert a.exceptAll(b).count() == 0
