@@ -99,7 +99,9 @@ def prepare(p: P.Panel, cfg: StudyConfig):
     panel = p.panel
     wide, names = engineer_features(panel, P.ROW_ORDER, cfg.features)
     label = cfg.features.label
-    rows = materialize(complete_cases(wide, KEYS, names, label))
+    # Stored before incomplete rows go: a filter on every feature above the layered
+    # windows makes Spark infer constraints for minutes while it plans.
+    rows = complete_cases(materialize(wide.select(*KEYS, *names, label)), KEYS, names, label)
     rows = O.treat_outliers(rows, label, "y", cfg.outlier_method, cfg.outlier_threshold)
     split = V.temporal_split(rows, ["week", "artist_id", label, F.xxhash64(*names)], cfg.test_size)
     return names, split
