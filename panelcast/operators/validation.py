@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
@@ -66,12 +67,13 @@ def fit_standard_scaler(
 
 def fold_predictions(
     train: DataFrame, fit: Callable[[DataFrame], object], score: Callable[[object, DataFrame], DataFrame],
-    k: int = 5, pos: str = "row_pos", parallelism: int = 4,
+    k: int = 5, pos: str = "row_pos", parallelism: int = 4, pool: Executor | None = None,
 ) -> DataFrame:
     """Validation predictions of a fresh model per expanding fold, tagged ``fold``.
 
     Folds are fitted concurrently from driver threads (each fit is itself a
-    distributed MLlib job), as CrossValidator(parallelism=...) does.
+    distributed MLlib job), as CrossValidator(parallelism=...) does. Folds of
+    several models can share one ``pool``; the largest training set goes first.
     """
     n = train.count()
 
@@ -81,8 +83,9 @@ def fold_predictions(
         val = train.where((F.col(pos) >= start) & (F.col(pos) < end))
         return score(model, val).withColumn("fold", F.lit(i).cast("int"))
 
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        parts = list(pool.map(one, enumerate(fold_bounds(n, k))))
+    folds = list(enumerate(fold_bounds(n, k)))[::-1]
+    with nullcontext(pool) if pool else ThreadPoolExecutor(max(1, parallelism)) as threads:
+        parts = list(threads.map(one, folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,7 +9,8 @@ panel joins and window features.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import PipelineModel
@@ -48,9 +49,9 @@ class StudyConfig:
     n_estimators: int = 100
     ridge_alpha: float = 10.0
     max_depth: int | None = None
-    # Folds (and models) fitted concurrently from driver threads, as MLlib's
-    # CrossValidator(parallelism=...) does; each fit is itself distributed.
-    parallelism: int = 4
+    # Fits submitted at a time from driver threads, folds and final models alike;
+    # each fit is itself distributed.
+    parallelism: int = 8
 
     def model_params(self, name: str) -> dict:
         p: dict = {"seed": self.seed}
@@ -107,19 +108,20 @@ def prepare(p: P.Panel, cfg: StudyConfig):
     return names, split
 
 
-def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig) -> DataFrame:
+def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig, pool: Executor) -> DataFrame:
     preds = V.fold_predictions(
         train, lambda rows: M.fit(name, rows, feats, "y", **cfg.model_params(name)),
-        lambda model, rows: M.predict(model, rows, KEYS, "y"), cfg.cv_folds,
-        parallelism=cfg.parallelism,
+        lambda model, rows: M.predict(model, rows, KEYS, "y"), cfg.cv_folds, pool=pool,
     )
     return E.regression_metrics(preds, ["fold"]).withColumn("model", F.lit(name))
 
 
 def run_study(
     spark: SparkSession, data_dir: str, cfg: StudyConfig = StudyConfig(), base: P.Panel | None = None,
+    pool: Executor | None = None,
 ) -> StudyResult:
-    """One study; ``base`` is a panel from ``study_panel`` to use instead of a new one."""
+    """One study; ``base`` is a panel from ``study_panel`` to use instead of a new one,
+    ``pool`` the threads that fits are submitted from, if studies share them."""
     names = [M.canonical(m) for m in (ALL_MODELS if cfg.models == ("all",) else cfg.models)]
     p = base or study_panel(spark, data_dir, cfg)
     feats, split = prepare(p, cfg)
@@ -130,13 +132,13 @@ def run_study(
 
     models: dict[str, PipelineModel] = {}
     pred_parts, imp_rows = [], []
-    # Iterative fits on modest data are bound by job latency, not cores, so
-    # every model's folds and final fit are submitted concurrently.
-    with ThreadPoolExecutor(max(1, len(names))) as pool:
-        fold_parts = list(pool.map(lambda nm: _fit_folds(train, nm, scaled, cfg), names))
-    with ThreadPoolExecutor(max(1, cfg.parallelism)) as pool:
-        fitted = list(pool.map(
-            lambda nm: (nm, M.fit(nm, train, scaled, "y", **cfg.model_params(nm))), names))
+    # Iterative fits on modest data are bound by job latency and single tasks, so all
+    # fits share one pool: the final models, which take longest, go first.
+    with (nullcontext(pool) if pool else ThreadPoolExecutor(max(1, cfg.parallelism)) as fits,
+          ThreadPoolExecutor(len(names)) as waiting):
+        final = [fits.submit(M.fit, nm, train, scaled, "y", **cfg.model_params(nm)) for nm in reversed(names)]
+        fold_parts = list(waiting.map(lambda nm: _fit_folds(train, nm, scaled, cfg, fits), names))
+        fitted = [(nm, f.result()) for nm, f in zip(names, reversed(final))]
     for name, model in fitted:
         models[name] = model
         scored = model.transform(rows).select(
@@ -145,8 +147,9 @@ def run_study(
         pred_parts.append(scored)
         imp_rows += [(name, f, v) for f, v in (M.coefficients(model, feats) or [])]
 
-    predictions = _stack(pred_parts)
-    fold_metrics = _stack(fold_parts)
+    # Stored, so that writing and reporting a run does not score its rows again.
+    predictions = materialize(_stack(pred_parts))
+    fold_metrics = materialize(_stack(fold_parts))
     split_metrics = E.regression_metrics(predictions, ["model", "split"])
     comparison = E.model_comparison(E.cv_summary(fold_metrics), split_metrics,
                                     {n: M.family(n) for n in names})
@@ -205,13 +208,13 @@ def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def one(item):
         run, cfg = item
-        res = run_study(spark, data_dir, cfg, base)
+        res = run_study(spark, data_dir, cfg, base, fits)
         table = res.comparison.select(F.lit(run).alias("run"), "*",
                                       F.lit(len(res.feature_names)).alias("n_features"))
         return materialize(table)
 
-    with ThreadPoolExecutor(len(SWEEP)) as pool:
-        parts = list(pool.map(one, sweep_configs().items()))
+    with ThreadPoolExecutor(StudyConfig().parallelism) as fits, ThreadPoolExecutor(len(SWEEP)) as runs:
+        parts = list(runs.map(one, sweep_configs().items()))
     return _stack(parts)
 
 
