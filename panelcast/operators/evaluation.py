@@ -74,12 +74,12 @@ def classification_metrics(pred: DataFrame, label: str = "up", prediction: str =
     ).select(F.col("n").cast("bigint"), "accuracy", "precision", "recall", "f1")
 
 
-def cv_summary(folds: DataFrame, model_col: str = "model") -> DataFrame:
-    """Mean and population std of per-fold R-squared and RMSE per model."""
-    return folds.groupBy(model_col).agg(
-        F.avg("r2").alias("cv_r2_mean"), F.stddev_pop("r2").alias("cv_r2_std"),
-        F.avg("rmse").alias("cv_rmse_mean"), F.stddev_pop("rmse").alias("cv_rmse_std"),
-    )
+def cv_summary(folds: DataFrame, model_col: str = "model", scores: Sequence[str] = ("r2", "rmse")) -> DataFrame:
+    """Mean and population std of the per-fold scores per model."""
+    return folds.groupBy(model_col).agg(*[
+        stat(s).alias(f"cv_{s}_{name}") for s in scores
+        for name, stat in (("mean", F.avg), ("std", F.stddev_pop))
+    ])
 
 
 def quality_band(r2) -> F.Column:
@@ -106,7 +106,7 @@ def model_comparison(cv: DataFrame, split_metrics: DataFrame, families: dict[str
         F.row_number().over(by_rmse).alias("_rr"),
     )
     return ranked.select(
-        "model", "cv_r2_mean", "cv_r2_std", "cv_rmse_mean", "cv_rmse_std",
+        "model", *[c for c in cv.columns if c != "model"],
         "train_rmse", "train_mae", "train_r2", "test_rmse", "test_mae", "test_r2", "rank",
         (F.col("rank") == 1).alias("best_r2"), (F.col("_rr") == 1).alias("best_rmse"),
         F.element_at(fam, F.col("model")).alias("family"), quality_band(F.col("test_r2")).alias("band"),

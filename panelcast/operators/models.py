@@ -123,13 +123,13 @@ def predict(model, df: DataFrame, keys: Sequence[str], label: str, out: str = "y
 
 
 def predict_proba(model, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys and class probabilities ``p0``, ``p1``; error for models without them."""
+    """Keys and one probability per class, ``p0``, ``p1`` and so on; error for models without them."""
     require_trained(model)
     last = model.stages[-1] if isinstance(model, PipelineModel) else model
     if not last.hasParam("probabilityCol"):
         raise ValueError(f"{type(last).__name__} gives no class probabilities")
     p = vector_to_array(F.col("probability"))
-    return model.transform(df).select(*keys, p[0].alias("p0"), p[1].alias("p1"))
+    return model.transform(df).select(*keys, *[p[i].alias(f"p{i}") for i in range(last.numClasses)])
 
 
 def estimator_of(model: PipelineModel):

@@ -151,7 +151,7 @@ def run_study(
     predictions = materialize(_stack(pred_parts))
     fold_metrics = materialize(_stack(fold_parts))
     split_metrics = E.regression_metrics(predictions, ["model", "split"])
-    comparison = E.model_comparison(E.cv_summary(fold_metrics), split_metrics,
+    comparison = E.model_comparison(E.cv_summary(fold_metrics, scores=("r2", "rmse", "mae")), split_metrics,
                                     {n: M.family(n) for n in names})
     imp = spark.createDataFrame(imp_rows, "model string, feature string, importance double")
     ranked = imp.withColumn("rank", F.row_number().over(
