@@ -1,14 +1,18 @@
-"""Toxicity scores from two class-conditional Kneser-Ney character models.
+"""Toxicity scores from class-conditional Kneser-Ney models of characters and words.
 
-Texts become strings over 32 symbols, and n-grams of four symbols are counted in
-all labelled documents, toxic and ordinary apart. Both models discount their own
-counts and give the freed mass to one Kneser-Ney model of all counts together, so
-a rare expression that one class never showed counts as neither. A passage speaks
-against a text when its length-normalised log-likelihood under the toxic model is
-at least half a nat per character above the ordinary one; the surplus, averaged
-over the text, is the evidence that a logistic curve turns into a probability.
+Texts become strings over 32 symbols. N-grams of four symbols and the first four
+symbols of every word are counted in all labelled documents, toxic and ordinary
+apart. Each class discounts its own counts and gives the freed mass to one model of
+all counts together, so a rare expression that one class never showed counts as
+neither.
 
-The count table has at most 32^4 rows whatever the corpus, which bounds what the
+Characters find insults in spellings not seen before: a passage speaks against a
+text when its length-normalised log-likelihood under the toxic model is at least half
+a nat per character above the ordinary one. Words find stems that are built of common
+syllables and stand out only by how often they return. Both surpluses, averaged over
+the text, are the evidence that a logistic curve turns into a probability.
+
+The count table has at most 2 * 32^4 rows whatever the corpus, which bounds what the
 driver gathers and broadcasts.
 """
 
@@ -26,7 +30,8 @@ from panelcast.llm.tables import join_narrow
 
 SYMBOLS, ORDER = 32, 4
 DISCOUNT = 0.75
-PASSAGE, MARGIN = 12, 0.5
+TABLE = SYMBOLS**ORDER
+PASSAGE, MARGIN, WORD_MARGIN = 12, 0.5, 1.5
 
 
 def _symbol_table() -> np.ndarray:
@@ -58,6 +63,18 @@ def grams(text: str | None) -> np.ndarray:
     return out
 
 
+def beginnings(ends: np.ndarray) -> np.ndarray:
+    """The first symbols of each word as a number, from the n-grams of a text; blanks
+    follow a word shorter than that."""
+    symbols = np.concatenate((ends % SYMBOLS, np.zeros(ORDER, np.int64)))
+    start = np.flatnonzero((ends % SYMBOLS > 0) & (ends // SYMBOLS % SYMBOLS == 0))
+    out, inside = np.zeros(len(start), np.int64), np.ones(len(start), bool)
+    for k in range(ORDER):
+        inside &= symbols[start + k] > 0
+        out = out * SYMBOLS + np.where(inside, symbols[start + k], 0)
+    return out
+
+
 def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Discounted shares of each context's counts, the freed mass spread by ``lower``;
     contexts never seen take ``lower`` itself."""
@@ -66,6 +83,16 @@ def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (np.maximum(counts - DISCOUNT, 0) + freed * lower) / np.maximum(total, 1), lower)
 
 
+def word_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each word beginning under the toxic model less that under the
+    ordinary one; 0 for those that neither class showed."""
+    together = (toxic + ordinary).astype(float)[None, :]
+    shared = _discounted(together, (together > 0) / max((together > 0).sum(), 1))
+    own = [_discounted(c.astype(float)[None, :], shared) for c in (toxic, ordinary)]
+    seen = together > 0
+    return np.log(np.where(seen, own[0], 1) / np.where(seen, own[1], 1)).ravel()
+
+
 def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood of each n-gram's last symbol under the toxic model less that
     under the ordinary one."""
@@ -80,22 +107,31 @@ def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return (own[0] - own[1]).ravel()
 
 
-def evidence(text: str | None, ratios: np.ndarray) -> float:
-    """Mean surplus per character of the passages that read as toxic."""
-    values = ratios[grams(text)]
-    if not len(values):
-        return 0.0
-    width = min(PASSAGE, len(values))
-    sums = np.concatenate(([0.0], np.cumsum(values)))
+def ratio_table(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Ratios of the n-grams, then of the word beginnings, from counts in that order."""
+    return np.concatenate((
+        log_ratios(toxic[:TABLE], ordinary[:TABLE]), word_ratios(toxic[TABLE:], ordinary[TABLE:]),
+    ))
+
+
+def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
+    """Mean surplus per character of the passages that read as toxic, and per word."""
+    ends = grams(text)
+    if not len(ends):
+        return 0.0, 0.0
+    width = min(PASSAGE, len(ends))
+    sums = np.concatenate(([0.0], np.cumsum(ratios[ends])))
     surplus = sums[width:] - sums[:-width] - MARGIN * width
-    return float(surplus[surplus > 0].sum() / len(values))
+    words = ratios[TABLE + beginnings(ends)] - WORD_MARGIN
+    return float(surplus[surplus > 0].sum() / len(ends)), float(words[words > 0].sum() / max(len(words), 1))
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((4, SYMBOLS**ORDER), np.int64)
+    counts = np.zeros((4, 2 * TABLE), np.int64)
     for batch in batches:
         for text, part in zip(batch["text"], batch["part"], strict=True):
-            g, c = np.unique(grams(text), return_counts=True)
+            ends = grams(text)
+            g, c = np.unique(np.concatenate((ends, TABLE + beginnings(ends))), return_counts=True)
             counts[part, g] += c
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"gram": seen, **{f"c{k}": counts[k, seen] for k in range(4)}})
@@ -104,7 +140,7 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 @dataclass(frozen=True)
 class ToxicityModel:
     ratios: np.ndarray
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
 
@@ -112,17 +148,19 @@ def _feature(x: np.ndarray) -> np.ndarray:
     return np.log1p(100 * x)
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic curve by Newton steps, with a weak penalty on the slope."""
+def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic curve by Newton steps, with a weak penalty on the slopes."""
     rows = np.column_stack((_feature(x), np.ones(len(x))))
-    w, penalty = np.array([0.0, np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))]), np.diag([0.01, 1e-6])
+    w = np.zeros(rows.shape[1])
+    w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
+    penalty = np.diag([0.01] * (len(w) - 1) + [1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
         step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + penalty, rows.T @ (p - y) + penalty @ w)
         w -= np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
-    return max(float(w[0]), 0.0), float(w[1])
+    return np.maximum(w[:-1], 0), float(w[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
@@ -147,39 +185,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> To
         .groupBy("gram").agg(*[F.sum(f"c{k}").alias(f"c{k}") for k in range(4)])
         .toArrow()
     )
-    counts = np.zeros((4, SYMBOLS**ORDER), np.int64)
+    counts = np.zeros((4, 2 * TABLE), np.int64)
     for k in range(4):
         counts[k, table["gram"].to_numpy()] = table[f"c{k}"].to_numpy()
     toxic, ordinary = counts[1] + counts[3], counts[0] + counts[2]
-    halves = sc.broadcast([log_ratios(counts[3], counts[2]), log_ratios(counts[1], counts[0])])
+    halves = sc.broadcast([ratio_table(counts[3], counts[2]), ratio_table(counts[1], counts[0])])
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({
-                "x": [evidence(t, halves.value[p // 2]) for t, p in zip(b["text"], b["part"], strict=True)],
-                "y": b["part"] % 2,
-            })
+            found = [evidence(t, halves.value[p // 2]) for t, p in zip(b["text"], b["part"], strict=True)]
+            yield pd.DataFrame({"chars": [c for c, _ in found], "words": [w for _, w in found], "y": b["part"] % 2})
 
     share = min(1.0, sample / max(known.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = chosen.select("text", "part").mapInPandas(judge, "x double, y int").toArrow()
-    x, y = seen["x"].to_numpy(), seen["y"].to_numpy()
-    slope, intercept = _fit_curve(x, y) if len(y) else (0.0, -30.0)
+    seen = chosen.select("text", "part").mapInPandas(judge, "chars double, words double, y int").toArrow()
+    x, y = np.column_stack((seen["chars"].to_numpy(), seen["words"].to_numpy())), seen["y"].to_numpy()
+    slopes, intercept = _fit_curve(x, y) if len(y) else (np.zeros(2), -30.0)
     if not toxic.any() or not ordinary.any():
-        slope = 0.0
-    return ToxicityModel(log_ratios(toxic, ordinary), slope, intercept)
+        slopes = np.zeros(2)
+    return ToxicityModel(ratio_table(toxic, ordinary), slopes, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1 (a column of that name is replaced); null
     and empty texts hold no evidence and get the score of a text without any."""
     ratios = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    slope, intercept = model.slope, model.intercept
+    slopes, intercept = model.slopes, model.intercept
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        x = np.array([evidence(t, ratios.value) for t in texts], float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * _feature(x) + intercept, -30, 30))))
+        x = np.array([evidence(t, ratios.value) for t in texts], float).reshape(-1, 2)
+        return pd.Series(1 / (1 + np.exp(-np.clip(_feature(x) @ slopes + intercept, -30, 30))))
 
     return docs.withColumn("toxicity", score("text"))
 

@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
-from panelcast.llm.toxicity import ORDER, SYMBOLS, _discounted, fit_toxicity, grams, log_ratios, score_toxicity
+from panelcast.llm.toxicity import (
+    ORDER, SYMBOLS, TABLE, _discounted, beginnings, fit_toxicity, grams, log_ratios, score_toxicity, word_ratios,
+)
 
 
 def invented(rnd, toxic):
@@ -28,6 +30,31 @@ def test_held_out_accuracy(spark):
     assert np.mean(apart) > 0.98
 
 
+def test_stem_of_common_syllables(spark):
+    """A stem that one ordinary text in three also holds, and that toxic texts repeat."""
+    rnd = random.Random(4)
+    syllables = [a + b for a in "mstrlknv" for b in "aio"][:20]
+    rows = []
+    for i in range(1200):
+        # Made-up words for the test; in toxic texts 'misota' begins several of them.
+        words = ["".join(rnd.choice(syllables) for _ in range(4)) for _ in range(150)]
+        for k in range(6 if i % 8 == 0 else 0):
+            words[rnd.randrange(150)] = "misota" + rnd.choice(syllables)
+        rows.append((i, " ".join(words), int(i % 8 == 0)))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 3], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert np.mean([got[i] >= 0.3 for i, _, y in rows if i % 3 == 0 and y]) > 0.9
+    assert np.mean([got[i] >= 0.3 for i, _, y in rows if i % 3 == 0 and not y]) < 0.05
+
+
+def test_word_beginnings():
+    text = "Abcdef, ab  x9 \u00e9t\u00e9s"
+    whole = [int(grams(w.ljust(ORDER))[ORDER - 1]) for w in ("abcd", "ab", "x9", "\u00e9t\u00e9s")]
+    assert beginnings(grams(text)).tolist() == whole
+    assert not len(beginnings(grams(" .. "))) and not len(beginnings(grams("")))
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
@@ -43,3 +70,6 @@ def test_models_are_distributions():
     assert np.allclose(p.sum(axis=1), 1)
     same = np.bincount(grams("the same text in both classes"), minlength=SYMBOLS**ORDER)
     assert np.allclose(log_ratios(same, same), 0)
+    seen = np.bincount([5, 5, 9], minlength=TABLE)
+    assert np.allclose(word_ratios(seen, seen), 0)
+    assert word_ratios(seen, np.bincount([9, 9], minlength=TABLE))[5] > 0
