@@ -10,7 +10,8 @@
    links that reach the similarity form the components.
 
 With 20 bands of 5 coordinates a pair at 0.85 shares no band once in 10^5 pairs,
-and a sketch estimate 0.2 below the similarity occurs once in 10^7.
+and a sketch estimate 0.2 below the similarity occurs once in 10^7. Lower
+similarities need more bands: at 0.80, 20 miss one pair in 2,800 and 30 one in 150,000.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ SLACK = 0.2
 BUCKET_BLOCK, SET_BLOCK = 2000, 500
 
 
-def _prints(size: int):
+def _prints(size: int, bands: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, bounds = WordHashes(), bin_bounds(BANDS * ROWS)
+        words, bounds = WordHashes(), bin_bounds(bands * ROWS)
         for batch in batches:
             n, high, low, sketches = [], [], [], []
             for text in batch["text"]:
@@ -51,21 +52,24 @@ def _prints(size: int):
     return run
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keys = [
-            band_keys(np.frombuffer(s, np.uint32).astype(np.uint64), BANDS).view(np.int64)
-            for s in batch["sketch"]
-        ]
-        yield pd.DataFrame({
-            "id": np.repeat(batch["id"].to_numpy(), BANDS),
-            "key": np.concatenate(keys) if keys else np.empty(0, np.int64),
-        })
+def _bands(bands: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [
+                band_keys(np.frombuffer(s, np.uint32).astype(np.uint64), bands).view(np.int64)
+                for s in batch["sketch"]
+            ]
+            yield pd.DataFrame({
+                "id": np.repeat(batch["id"].to_numpy(), bands),
+                "key": np.concatenate(keys) if keys else np.empty(0, np.int64),
+            })
+
+    return run
 
 
-def _alike(similarity: float):
+def _alike(similarity: float, bands: int):
     """Links between members of a bucket whose sketches agree often enough."""
-    least = int(np.floor((similarity - SLACK) * BANDS * ROWS))
+    least = int(np.floor((similarity - SLACK) * bands * ROWS))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in runs(batches, ["key", "low", "high"]):
@@ -130,7 +134,7 @@ def _linked(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: int = BANDS) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` or more.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by
@@ -141,7 +145,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     similarity = percent / 100
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     prints = stage(
-        texts.mapInPandas(_prints(size), "doc_id long, n_shingles long, high long, low long, sketch binary"),
+        texts.mapInPandas(_prints(size, bands), "doc_id long, n_shingles long, high long, low long, sketch binary"),
         "prints",
     )
     filled = prints.where("n_shingles > 0")
@@ -150,11 +154,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
         filled.join(classes, ["high", "low"]).where("doc_id = id").select("id", "sketch").dropDuplicates(["id"]),
         "sketches",
     )
-    keys = sketches.mapInPandas(_bands, "id long, key long")
+    keys = sketches.mapInPandas(_bands(bands), "id long, key long")
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = keys.join(shared, "key").join(sketches, "id")
     alike = gather(split_pairs(buckets, "members", "id", BUCKET_BLOCK), "key", "low", "high").mapInPandas(
-        _alike(similarity), "src long, dst long"
+        _alike(similarity, bands), "src long, dst long"
     )
     groups = components(alike).withColumnRenamed("component", "group")
     sizes = groups.groupBy("group").agg(F.count("*").alias("members"))

@@ -17,6 +17,10 @@ def test_stages(spark, tmp_path):
     docs |= toxic
     docs |= {1000: docs[1], 1001: docs[2].replace("\n", " "), 1002: docs[3] + "\n" + docs[5].split("\n")[0]}
     docs[1003] = docs[1001] + " more"
+    # Two of 120 words differ, which leaves 106 of 126 shingles in common.
+    near = docs[4].split()
+    near[40] = near[80] = "remisore"
+    docs[1004] = " ".join(near)
     rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in docs.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i in toxic)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
@@ -27,8 +31,8 @@ def test_stages(spark, tmp_path):
         at = out.checkpoint()
         kept.append({r.doc_id for r in at.collect()})
     clean = set(range(400)) - set(toxic)
-    assert kept[0] == clean | {1000, 1001, 1002, 1003}
-    assert kept[1] == clean | {1001, 1003}
+    assert kept[0] == clean | {1000, 1001, 1002, 1003, 1004}
+    assert kept[1] == clean | {1001, 1003, 1004}
     # 1001 holds the lines of document 2 as one line, so only its words tell.
     assert kept[2] == clean
     packed = corpus_pipeline.run(spark, str(tmp_path))
