@@ -1,7 +1,8 @@
 """Main text of web pages, judged by markup and by a style tree of each site.
 
 Each page is read as a tree. Tags and names that say what a branch is (article, nav,
-footer, class="comments", ...) decide on it at once. All other branches of a site's
+footer, class="comments", ...) decide on it, unless a branch with such a name turns out
+to wrap the page's article or nearly all of its text. All other branches of a site's
 pages are merged by their path of tags and classes into one style tree, whose nodes
 are weighed as in site style trees: content that repeats over the pages has high
 entropy and little importance, and so has a branch that always looks the same.
@@ -25,7 +26,7 @@ KEEP, JUDGE, DROP = 0, 1, 2
 
 # Tags whose text is never the article's.
 SIDE_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select "
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object script select "
     "style svg template textarea title".split()
 )
 # Words in class, id or role that mark menus, notices, adverts, forms and comments.
@@ -35,6 +36,13 @@ SIDE_NAMES = frozenset(
     "notices notification pager pagination popup promo promotion related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# Of these, the words for parts that hold articles of others, never the page's own.
+OTHERS_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promotion related replies reply "
+    "respond sponsor sponsored".split()
+)
+# Beside them, a name tells how a branch is laid out (comments-open, no-ads), not what it is.
+LAYOUT_NAMES = frozenset("closed free has no open with without".split())
 MAIN_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -46,42 +54,62 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 _WORDS = re.compile(r"[a-z]+")
 
 
+class Area:
+    """A part of the page that is named as a side part, or its article, or the whole."""
+
+    def __init__(self, parent: Area | None = None, side: bool = False, others: bool = False) -> None:
+        self.parent, self.side, self.size = parent, side, 0
+        self.depth = parent.depth + side if parent else 0
+        self.others = others or parent is not None and parent.others
+
+
 class PageReader(HTMLParser):
     """Collects pieces of text with what is known of the branch they stand in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # tag, path, state, inside the main part, signature of the children
-        self.open = [["", 0, JUDGE, False, 0]]
-        self.pieces: list[tuple[int, int, bool, str]] = []
+        self.areas = [Area()]
+        self.mains: list[Area] = []
+        # tag, path, state, area, inside the main part, signature of the children
+        self.open = [["", 0, JUDGE, self.areas[0], False, 0]]
+        # Pieces without an area are the gaps between blocks.
+        self.pieces: list[tuple[int, int, Area | None, str]] = []
         self.styles: dict[int, int] = {}
-        self.has_main = False
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
-            self.pieces.append((KEEP, 0, True, " "))
+            self.pieces.append((KEEP, 0, None, " "))
             if tag not in VOID_TAGS:
                 self._end_implied(tag)
         if tag in VOID_TAGS:
             return
         top = self.open[-1]
-        _, path, state, main, _ = top
+        _, path, state, area, main, _ = top
         names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower())]
         if state != DROP and tag not in ("html", "body"):
             if tag in MAIN_TAGS or "main" in names and ("role", "main") in attrs:
-                self.has_main = main = True
-                state = KEEP
-            elif tag in SIDE_TAGS or not SIDE_NAMES.isdisjoint(names) or not main and (tag == "header" or "header" in names):
+                if not main:
+                    area = self._area(area)
+                    self.mains.append(area)
+                main, state = True, KEEP
+            elif tag in SIDE_TAGS or tag == "header" and not main:
                 state = DROP
+            elif tag == "form" or not SIDE_NAMES.isdisjoint(names) or not main and "header" in names:
+                others = not OTHERS_NAMES.isdisjoint(names) and LAYOUT_NAMES.isdisjoint(names)
+                area, state = self._area(area, True, others), JUDGE
             elif main and names and tag not in INLINE_TAGS:
                 state = JUDGE
         if tag not in INLINE_TAGS:
-            top[4] = xxhash.xxh3_64_intdigest(f"{top[4]} {tag}") >> 1
+            top[5] = xxhash.xxh3_64_intdigest(f"{top[5]} {tag}") >> 1
             path = xxhash.xxh3_64_intdigest(f"{path} {tag} {' '.join(names)}") >> 1
-        self.open.append([tag, path, state, main, 0])
+        self.open.append([tag, path, state, area, main, 0])
+
+    def _area(self, *about) -> Area:
+        self.areas.append(Area(*about))
+        return self.areas[-1]
 
     def _end_implied(self, tag):
         ends = ENDS.get(tag, ()) if tag in ENDS else ("p",)
@@ -93,23 +121,53 @@ class PageReader(HTMLParser):
                 return
 
     def _close(self, k):
-        for tag, path, state, _, children in self.open[k:]:
+        for tag, path, state, _, _, children in self.open[k:]:
             if state == JUDGE and tag not in INLINE_TAGS:
                 self.styles[path] = self.styles.get(path, 0) ^ children
         del self.open[k:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
-            self.pieces.append((KEEP, 0, True, " "))
+            self.pieces.append((KEEP, 0, None, " "))
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
                 self._close(k)
                 return
 
     def handle_data(self, data):
-        _, path, state, main, _ = self.open[-1]
+        _, path, state, area, _, _ = self.open[-1]
         if state != DROP:
-            self.pieces.append((state, path, main, data))
+            self.pieces.append((state, path, area, data))
+            area.size += len(data.strip())
+
+    def main_areas(self) -> set[Area]:
+        """The areas whose text is the page's: its articles, or all but the side parts.
+
+        Articles count where the fewest side parts surround them, as a wrapper's name
+        (``with-sidebar``) or a form around the page does not make them side parts. A
+        side part beside which less than a twentieth of its text stands is a wrapper too.
+        """
+        whole = {a: a.size for a in self.areas}
+        for a in reversed(self.areas[1:]):
+            whole[a.parent] += whole[a]
+        mains = [a for a in self.mains if whole[a] and not a.others]
+        least = min((a.depth for a in mains), default=0)
+        mains = {a for a in mains if a.depth == least}
+        found = {self.areas[0]}
+        # Small articles in a side part may be teasers, so the text beside them stays.
+        if mains:
+            beside = least and self.areas[0].size > sum(whole[a] for a in mains)
+            found = found | mains if beside else mains
+        while True:
+            for a in self.areas[1:]:
+                if not a.side and a.parent in found:
+                    found.add(a)
+            beside = sum(a.size for a in found)
+            inside = [a for a in self.areas if a.side and a.parent in found and a not in found and not (a.others and beside)]
+            largest = max(inside, key=whole.get, default=None)
+            if largest is None or whole[largest] <= 20 * beside:
+                return found
+            found.add(largest)
 
 
 def read_page(html: str | None) -> PageReader:
@@ -117,9 +175,8 @@ def read_page(html: str | None) -> PageReader:
     reader.feed(html or "")
     reader.close()
     reader._close(1)
-    if reader.has_main:
-        # What stands beside the article is not part of it.
-        reader.pieces = [p for p in reader.pieces if p[2]]
+    found = reader.main_areas()
+    reader.pieces = [p for p in reader.pieces if p[2] is None or p[2] in found]
     return reader
 
 

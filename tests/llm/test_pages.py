@@ -23,6 +23,21 @@ def test_marked_page(spark):
     assert (got[3], got[4], got[5]) == ("", "", "plain te")
 
 
+def test_wrappers_named_like_side_parts(spark):
+    story, side = "<p>" + "A long story. " * 30 + "</p>", "<div class='sidebar'>Side</div>"
+    comments = "<div id='comments'>" + "<article><p>First! I say so.</p></article>" * 300 + "</div>"
+    pages = [
+        f"<body><div class='layout with-sidebar'>{side}<article>{story}</article>{comments}</div><div>Beside</div>",
+        f"<body><form id='aspnetForm'><nav>Home</nav><div class='layout with-sidebar'>{side}<div>{story}</div></div></form>",
+        f"<body><form>{side}<main>{story}<form>Sign up</form></main></form>",
+        f"<body><div class='post comments-open'><article>{story}</article>{comments}</div>",
+        f"<body><div>{story}</div>{comments}{side}",
+        f"<body><article>{story}{comments}</article>",
+    ]
+    got = texts(spark, [(i, None, html) for i, html in enumerate(pages)])
+    assert got == dict.fromkeys(range(6), ("A long story. " * 30).strip())
+
+
 def test_unmarked_branches_by_their_site(spark):
     page = "<html><body><div class='zk'>Home News Sport</div><div class='qx'><p>Story {0}</p><p>told {0} times</p></div></body></html>"
     rows = [(i, f"https://Site.example/{i}", page.format(i)) for i in range(40)]
