@@ -180,20 +180,24 @@ def read_page(html: str | None) -> PageReader:
     return reader
 
 
+def _print(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(" ".join(parts).split()).encode("utf-8", "surrogatepass")) >> 1
+
+
 def _site_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Undecided branches: for each page and node, its content, its look and itself."""
+    """Undecided branches: for each page, known by its whole text, and node, its content and look."""
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"], strict=True):
             page, texts = read_page(html), {}
+            whole = _print([text for *_, text in page.pieces])
             for state, path, _, text in page.pieces:
                 if state == JUDGE and not text.isspace():
                     texts.setdefault(path, []).append(text)
             for path, parts in texts.items():
-                content = xxhash.xxh3_64_intdigest(" ".join(" ".join(parts).split()).encode("utf-8", "surrogatepass")) >> 1
-                rows += [(host, path, 0, 0), (host, path, 1, content), (host, path, 2, page.styles.get(path, 0))]
+                rows.append((host, whole, path, _print(parts), page.styles.get(path, 0)))
         if rows:
-            yield pd.DataFrame(rows, columns=["host", "node", "kind", "feature"])
+            yield pd.DataFrame(rows, columns=["host", "page", "node", "content", "look"])
 
 
 def unimportant_nodes(pages: DataFrame, least: float = 0.3, min_pages: int = 8) -> DataFrame:
@@ -201,11 +205,18 @@ def unimportant_nodes(pages: DataFrame, least: float = 0.3, min_pages: int = 8)
 
     Content weighs 1 less the mean entropy of its texts over the pages, the look weighs
     the entropy of its variants; a node is 0.9 content and 0.1 look. Nodes on fewer
-    than ``min_pages`` pages say too little and stay.
+    than ``min_pages`` pages say too little and stay. Pages of a host with the same text
+    count once, so that copies of an article do not make it look like a menu.
     """
+    features = F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), value.alias("feature"))
+        for kind, value in enumerate((F.lit(0).cast("bigint"), F.col("content"), F.col("look")))
+    ]))
     counts = (
         pages.where("host is not null").select("host", "html")
-        .mapInPandas(_site_nodes, "host string, node long, kind int, feature long")
+        .mapInPandas(_site_nodes, "host string, page long, node long, content long, look long")
+        .groupBy("host", "page", "node").agg(F.min("content").alias("content"), F.min("look").alias("look"))
+        .select("host", "node", features)
         .groupBy("host", "node", "kind", "feature").agg(F.count("*").alias("pages"))
     )
     n = F.max(F.when(F.col("kind") == 0, F.col("pages")))

@@ -47,6 +47,16 @@ def test_unmarked_branches_by_their_site(spark):
     assert got[100] == "Home News Sport Story 0 told 0 times"
 
 
+def test_copies_of_a_page_are_one_page(spark):
+    page = "<div class='zk'>Home News Sport</div><div class='qx'>Story {0} told {0} times</div>"
+    rows = [(i, "https://one.example/", page.format(7)) for i in range(10)]
+    rows += [(100 + i, "https://three.example/", page.format(i % 3)) for i in range(60)]
+    rows += [(200 + i, "https://many.example/", page.format(i % 12 if i < 24 else 0)) for i in range(100)]
+    got = texts(spark, rows)
+    assert all(f"Story {7 if i < 100 else (i - 100) % 3} told" in got[i] for i in got if i < 200)
+    assert [got[i] for i in (200, 211, 290)] == [f"Story {k} told {k} times" for k in (0, 11, 0)]
+
+
 def test_long_page_and_empty_table(spark):
     html = "<article>" + "<div><p>deep &eacute;" * 3000 + "</article><footer>x</footer>"
     assert texts(spark, [(1, "http://b.example/", html)])[1] == " ".join(["deep é"] * 3000)
