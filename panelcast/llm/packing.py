@@ -2,8 +2,8 @@
 
 The lengths of all documents form one histogram, whose bars are at most 1/64 wide
 relative to the length, so that it stays small however many documents or however
-long they are. Dynamic programming over the bars finds the bucket boundaries with
-the least padding in total. Within a bucket, every batch holds as many documents
+long they are. Dynamic programming over the bars, each as long as its longest
+document, finds the bucket boundaries with the least padding in total. Within a bucket, every batch holds as many documents
 as fit the token budget when padded to the boundary.
 """
 
@@ -70,9 +70,12 @@ def pack(
     sized = docs.withColumn("_n", token_estimate() if length is None else length).drop(*new).withColumnRenamed("_n", "n_tokens")
     bars = (
         sized.groupBy(_bar("n_tokens").alias("bar"))
-        .agg(F.count("*").alias("docs"), F.sum("n_tokens").alias("tokens")).orderBy("bar").toArrow()
+        .agg(
+            F.count("*").alias("docs"), F.sum("n_tokens").alias("tokens"),
+            F.greatest(F.max("n_tokens"), F.lit(1)).cast("bigint").alias("longest"),
+        ).orderBy("bar").toArrow()
     )
-    edges, counts = bars["bar"].to_numpy(), bars["docs"].to_numpy()
+    edges, counts = bars["longest"].to_numpy(), bars["docs"].to_numpy()
     bounds = best_boundaries(edges, counts, bars["tokens"].to_numpy(), buckets)
     if not bounds:
         bounds = [1]

@@ -43,5 +43,11 @@ def test_batches(spark):
     assert full >= len(batches) - 6
 
 
+def test_boundaries_are_lengths_of_documents(spark):
+    docs = spark.createDataFrame([(i, n) for i, n in enumerate([0, 129, 1025, 1030, 70001])], "doc_id long, n int")
+    out = pack(docs, F.col("n"), buckets=4).collect()
+    assert {r.n: r.bucket_length for r in out} == {0: 1, 129: 129, 1025: 1030, 1030: 1030, 70001: 70001}
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
