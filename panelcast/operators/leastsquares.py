@@ -99,6 +99,17 @@ def _reduce(parts: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordB
     })
 
 
+def _columns(df: DataFrame, block: Column, names: Sequence[str]) -> DataFrame:
+    columns = [F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(names)]
+    return df.select(block.cast("int").alias("block"), *columns).where("block is not null")
+
+
+def _values(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of a batch's rows, and its other columns as a matrix."""
+    blocks, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+    return blocks, np.column_stack(columns)
+
+
 def block_factors(df: DataFrame, features: Sequence[str], label: str, block: Column) -> dict[int, Factor]:
     """The factor of the rows of each ``block`` (a small whole number; null rows are left
     out). Features and label must not be null."""
@@ -107,10 +118,10 @@ def block_factors(df: DataFrame, features: Sequence[str], label: str, block: Col
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             for batch in batches:
-                blocks = batch.column(0).to_numpy(zero_copy_only=False)
-                x = np.column_stack([np.ones(len(blocks)), *[c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]])
+                blocks, x = _values(batch)
                 for b in np.unique(blocks):
-                    yield int(b), int((blocks == b).sum()), x[blocks == b]
+                    own = x[blocks == b]
+                    yield int(b), len(own), np.column_stack((np.ones(len(own)), own))
 
         return _reduce(parts())
 
@@ -119,9 +130,29 @@ def block_factors(df: DataFrame, features: Sequence[str], label: str, block: Col
             (row["block"], row["n"], np.frombuffer(row["r"]).reshape(width, width)) for batch in batches for row in batch.to_pylist()
         )
 
-    columns = [F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate([*features, label])]
     schema = "block int, n long, r binary"
-    partial = df.select(block.cast("int").alias("block"), *columns).where("block is not null").mapInArrow(rows, schema)
+    partial = _columns(df, block, [*features, label]).mapInArrow(rows, schema)
     # Factors of one block merge in one task, a batch at a time; only one per block comes back.
     merged = partial.repartition("block").mapInArrow(factors, schema).collect()
     return {m["block"]: Factor(tuple(features), m["n"], np.frombuffer(m["r"]).reshape(width, width)) for m in merged}
+
+
+def block_predictions(df: DataFrame, label: str, block: Column, models: dict[str, dict[int, LinearModel]]) -> DataFrame:
+    """model, block, y_true and y_pred of every row in a block that a model has a fit for:
+    ``models`` names the fit of each model and block. All have the same features."""
+    features = next(fit.features for fits in models.values() for fit in fits.values())
+    weights = {
+        (name, b): np.append(fit.coefficients, fit.intercept) for name, fits in models.items() for b, fit in fits.items()
+    }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, x = _values(batch)
+            for (name, b), w in weights.items():
+                own = x[blocks == b]
+                yield pa.RecordBatch.from_pydict({
+                    "model": pa.array([name] * len(own), pa.string()), "block": pa.array([b] * len(own), pa.int32()),
+                    "y_true": own[:, -1], "y_pred": own[:, :-1] @ w[:-1] + w[-1],
+                })
+
+    return _columns(df, block, [*features, label]).mapInArrow(run, "model string, block int, y_true double, y_pred double")

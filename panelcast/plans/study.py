@@ -13,8 +13,9 @@ from concurrent.futures import Executor, ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import aggregates as agg
@@ -24,6 +25,7 @@ from panelcast.operators import outliers as O
 from panelcast.operators import validation as V
 from panelcast.operators.filters import complete_cases
 from panelcast.operators.impute import materialize, smart_impute
+from panelcast.operators.leastsquares import Factor, LinearModel, block_factors, block_predictions, merge
 from panelcast.plans import panel as P
 from panelcast.plans.features import FeatureConfig, engineer_features
 from panelcast.session import run_dir
@@ -48,7 +50,9 @@ class StudyConfig:
     seed: int = 42
     n_estimators: int = 100
     ridge_alpha: float = 10.0
-    max_depth: int | None = None
+    # Forests of deeper trees took longer and forecast no better.
+    forest_depth: int = 5
+    boosting_depth: int = 3
     # Fits submitted at a time from driver threads, folds and final models alike;
     # each fit is itself distributed.
     parallelism: int = 8
@@ -59,8 +63,7 @@ class StudyConfig:
             p["alpha"] = self.ridge_alpha
         if name in ("random_forest_regressor", "gradient_boosting_regressor"):
             p["n_estimators"] = self.n_estimators
-            if self.max_depth:
-                p["max_depth"] = self.max_depth
+            p["max_depth"] = self.forest_depth if name == "random_forest_regressor" else self.boosting_depth
         return p
 
 
@@ -108,6 +111,31 @@ def prepare(p: P.Panel, cfg: StudyConfig):
     return names, split
 
 
+def fold_block(n_train: int, folds: int) -> Column:
+    """0 for the rows before the first fold, then the fold's number from 1; test rows last."""
+    starts = [a for a, _ in V.fold_bounds(n_train, folds)] + [n_train]
+    return sum(((F.col("row_pos") >= s).cast("int") for s in starts), F.lit(0))
+
+
+def linear_blocks(rows: DataFrame, features: list[str], n_train: int, folds: int) -> list[Factor]:
+    """What linear fits need of the rows of each ``fold_block``, from one pass over them."""
+    held = block_factors(rows, features, "y", fold_block(n_train, folds))
+    empty = Factor(tuple(features), 0, np.zeros((len(features) + 2,) * 2))
+    return [held.get(b, empty) for b in range(folds + 2)]
+
+
+def _fit_linear(
+    rows: DataFrame, features: list[str], n_train: int, folds: int, penalties: dict[str, float],
+) -> tuple[dict[str, LinearModel], DataFrame]:
+    """Each model fitted to all training rows, and the errors of the folds' own models."""
+    blocks = linear_blocks(rows, features, n_train, folds)
+    fits = [merge(blocks[: k + 1]).fits(list(penalties.values())) for k in range(folds + 1)]
+    by_fold = {name: {k + 1: fits[k][i] for k in range(folds)} for i, name in enumerate(penalties)}
+    scored = block_predictions(rows, "y", fold_block(n_train, folds), by_fold)
+    metrics = E.regression_metrics(scored.withColumn("fold", F.col("block") - 1), ["fold", "model"])
+    return {name: fits[folds][i] for i, name in enumerate(penalties)}, metrics
+
+
 def _fit_folds(train: DataFrame, name: str, feats, cfg: StudyConfig, pool: Executor) -> DataFrame:
     preds = V.fold_predictions(
         train, lambda rows: M.fit(name, rows, feats, "y", **cfg.model_params(name)),
@@ -127,25 +155,37 @@ def run_study(
     feats, split = prepare(p, cfg)
     scaler = V.fit_standard_scaler(split.where(F.col("split") == "train"), feats)
     scaled = [f"{c}_s" for c in feats]
-    rows = scaler.transform(split)
+    # Stored once more, so that the many fits read plain columns.
+    rows = materialize(scaler.transform(split))
     train = rows.where(F.col("split") == "train")
 
+    counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    linear = {"linear_regression": 0.0, "ridge_regression": cfg.ridge_alpha}
+    trees = [nm for nm in names if nm not in linear]
     models: dict[str, PipelineModel] = {}
-    pred_parts, imp_rows = [], []
+    fold_parts, imp_rows = [], []
     # Iterative fits on modest data are bound by job latency and single tasks, so all
     # fits share one pool: the final models, which take longest, go first.
     with (nullcontext(pool) if pool else ThreadPoolExecutor(max(1, cfg.parallelism)) as fits,
           ThreadPoolExecutor(len(names)) as waiting):
-        final = [fits.submit(M.fit, nm, train, scaled, "y", **cfg.model_params(nm)) for nm in reversed(names)]
-        fold_parts = list(waiting.map(lambda nm: _fit_folds(train, nm, scaled, cfg, fits), names))
-        fitted = [(nm, f.result()) for nm, f in zip(names, reversed(final))]
-    for name, model in fitted:
-        models[name] = model
-        scored = model.transform(rows).select(
-            F.lit(name).alias("model"), *KEYS, "split", F.col("y").alias("y_true"),
-            F.col("prediction").alias("y_pred"))
-        pred_parts.append(scored)
-        imp_rows += [(name, f, v) for f, v in (M.coefficients(model, feats) or [])]
+        final = [fits.submit(M.fit, nm, train, scaled, "y", **cfg.model_params(nm)) for nm in reversed(trees)]
+        tree_folds = [waiting.submit(_fit_folds, train, nm, scaled, cfg, fits) for nm in trees]
+        if len(trees) < len(names):
+            chosen = {nm: linear[nm] for nm in names if nm in linear}
+            exact, metrics = _fit_linear(rows, scaled, counts.get("train", 0), cfg.cv_folds, chosen)
+            fold_parts.append(metrics)
+            for name, model in exact.items():
+                models[name] = PipelineModel([model.transformer()])
+                imp_rows += [(name, f, abs(float(c))) for f, c in zip(feats, model.coefficients)]
+        fold_parts += [f.result() for f in tree_folds]
+        for name, f in zip(trees, reversed(final)):
+            models[name] = f.result()
+            imp_rows += [(name, f, v) for f, v in M.coefficients(models[name], feats)]
+    pred_parts = [
+        model.transform(rows).select(
+            F.lit(name).alias("model"), *KEYS, "split", F.col("y").alias("y_true"), F.col("prediction").alias("y_pred")
+        ) for name, model in models.items()
+    ]
 
     # Stored, so that writing and reporting a run does not score its rows again.
     predictions = materialize(_stack(pred_parts))
@@ -156,12 +196,11 @@ def run_study(
     imp = spark.createDataFrame(imp_rows, "model string, feature string, importance double")
     ranked = imp.withColumn("rank", F.row_number().over(
         Window.partitionBy("model").orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
-    counts = split.groupBy("split").count().collect()
     summary_row = agg.dataset_summary(p.panel).first().asDict()
     summary = {
         "data": summary_row,
         "n_features": len(feats),
-        "rows": {r["split"]: r["count"] for r in counts},
+        "rows": counts,
     }
     return StudyResult(cfg, p.cohort, feats, rows, predictions, fold_metrics, comparison,
                        ranked, models, summary)
@@ -201,20 +240,20 @@ def sweep_configs(base: StudyConfig = StudyConfig()) -> dict[str, StudyConfig]:
     return out
 
 
-def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_sweep(spark: SparkSession, data_dir: str, base: StudyConfig = StudyConfig()) -> DataFrame:
     """Each sweep run's comparison table, stacked with a run label. The runs are
     independent studies of one panel and are submitted concurrently."""
-    base = study_panel(spark, data_dir, StudyConfig())
+    shared = study_panel(spark, data_dir, base)
 
     def one(item):
         run, cfg = item
-        res = run_study(spark, data_dir, cfg, base, fits)
+        res = run_study(spark, data_dir, cfg, shared, fits)
         table = res.comparison.select(F.lit(run).alias("run"), "*",
                                       F.lit(len(res.feature_names)).alias("n_features"))
         return materialize(table)
 
-    with ThreadPoolExecutor(StudyConfig().parallelism) as fits, ThreadPoolExecutor(len(SWEEP)) as runs:
-        parts = list(runs.map(one, sweep_configs().items()))
+    with ThreadPoolExecutor(base.parallelism) as fits, ThreadPoolExecutor(len(SWEEP)) as runs:
+        parts = list(runs.map(one, sweep_configs(base).items()))
     return _stack(parts)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import validation as V
 from panelcast.plans import loading_sql, outputs, outputs_sql, study
 from panelcast.plans.features import FeatureConfig, engineer_features
 from panelcast.plans.loading import load_stream_weeks
@@ -81,6 +82,39 @@ def test_study_writes_and_reloads_results(spark, sf001):
     assert len(folds) == 5
 
 
+def test_linear_fits_reach_the_least_squares_minimum(spark, sf0001):
+    res = study.run_study(spark, sf0001, study.StudyConfig(models=("linear_regression",)))
+    rows = res.modelling.toPandas().sort_values("row_pos")
+    x, y = rows[[f"{c}_s" for c in res.feature_names]].to_numpy(float), rows.y.to_numpy()
+    n = int((rows.split == "train").sum())
+    folds = res.fold_metrics.toPandas().set_index("fold")
+
+    def errors(a, b):
+        """Of the rows before a, and of the rows a to b, by a fit to the former."""
+        mean = x[:a].mean(0)
+        w, *_ = np.linalg.lstsq(x[:a] - mean, y[:a] - y[:a].mean(), rcond=None)
+        error = y[:b] - (x[:b] - mean) @ w - y[:a].mean()
+        return error[:a], error[a:b]
+
+    for fold, (a, b) in enumerate(V.fold_bounds(n, 5)):
+        assert folds.loc[fold, "n"] == b - a
+        assert folds.loc[fold, "mae"] == pytest.approx(np.abs(errors(a, b)[1]).mean(), rel=1e-4)
+    inside, outside = errors(n, len(rows))
+    scores = res.comparison.first()
+    assert scores["train_rmse"] == pytest.approx(np.sqrt((inside**2).mean()), rel=1e-7)
+    assert scores["test_rmse"] == pytest.approx(np.sqrt((outside**2).mean()), rel=1e-4)
+
+
+def test_sweep_compares_every_run_and_model(spark, sf0001):
+    few = study.StudyConfig(n_estimators=3, n_artists=20)
+    got = study.experiment_sweep(spark, sf0001, few).toPandas()
+    assert got.groupby("run").model.nunique().to_dict() == {
+        "baseline_linear_minimal": 1, "extended_all_models_lag1248": 4, "random_forest_10_folds": 1, "with_leakage_comparison": 4,
+    }
+    scores = got[[c for c in got if c.endswith(("_rmse", "_mae", "_r2", "_mean", "_std"))]]
+    assert np.isfinite(scores.to_numpy(float)).all()
+
+
 def test_sweep_configs_cover_four_runs():
     cfgs = study.sweep_configs()
     assert len(cfgs) == 4
