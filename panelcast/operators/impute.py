@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.quantiles import approx_quantiles, exact_quantiles
@@ -28,8 +28,11 @@ def _replace(df: DataFrame, new: dict) -> DataFrame:
     return df.select(*[new[c].alias(c) if c in new else F.col(c) for c in df.columns])
 
 
-def fill_group_mean(df: DataFrame, entity: str, cols: Sequence[str]) -> DataFrame:
-    """NULL replaced by the mean of the entity's non-null values (repeats count).
+def fill_group_mean(
+    df: DataFrame, entity: str | list[str], cols: Sequence[str], fit_on: Column | None = None,
+) -> DataFrame:
+    """NULL replaced by the mean of the entity's non-null values (repeats count), taken
+    over the rows where ``fit_on`` holds, if given.
 
     Means come from a grouped aggregation (partial sums map-side, one row per
     entity) joined back on the entity, so a hot entity is never one task's
@@ -37,8 +40,10 @@ def fill_group_mean(df: DataFrame, entity: str, cols: Sequence[str]) -> DataFram
     """
     if not cols:
         return df
-    means = df.groupBy(entity).agg(*[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(cols)])
-    joined = df.join(means, entity, "left")
+    known = df if fit_on is None else df.where(fit_on)
+    keys = [entity] if isinstance(entity, str) else entity
+    means = known.groupBy(*keys).agg(*[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(cols)])
+    joined = df.join(means, keys, "left")
     new = {c: F.coalesce(F.col(c).cast("double"), F.col(f"__mean_{i}")) for i, c in enumerate(cols)}
     return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in df.columns])
 
@@ -78,6 +83,22 @@ def fill_median(
     })
 
 
+def fill_median_by_block(
+    df: DataFrame, cols: Sequence[str], block: str, blocks: int, fit_on: Column,
+) -> DataFrame:
+    """NULL replaced by the column's median over the rows of the same ``block`` (numbered
+    from 0) where ``fit_on`` holds; without such values it stays NULL."""
+    wide = df.select(*[
+        F.when((F.col(block) == b) & fit_on, F.col(c)).alias(f"{b}/{c}") for b in range(blocks) for c in cols
+    ])
+    found = column_medians(wide, wide.columns)
+
+    def median(c: str) -> Column:
+        return F.element_at(F.array(*[F.lit(found[f"{b}/{c}"]).cast("double") for b in range(blocks)]), F.col(block) + 1)
+
+    return _replace(df, {c: F.coalesce(F.col(c), median(c)) for c in cols})
+
+
 def count_missing(df: DataFrame, cols: Sequence[str]) -> int:
     """NULL (or NaN) cells over ``cols`` across all rows."""
     if not cols:
