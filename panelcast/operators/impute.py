@@ -13,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.columns import nan_to_null
 from panelcast.functions.quantiles import approx_quantiles, exact_quantiles
 from panelcast.session import shared_dir
 from panelcast.spec import PanelSpec
 
 
+DIRECT_ROWS = 50_000  # rows of a block whose medians one aggregation may hold
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage)."""
     shared_dir(df.sparkSession)
@@ -88,13 +92,18 @@ def fill_median_by_block(
 ) -> DataFrame:
     """NULL replaced by the column's median over the rows of the same ``block`` (numbered
     from 0) where ``fit_on`` holds; without such values it stays NULL."""
-    wide = df.select(*[
-        F.when((F.col(block) == b) & fit_on, F.col(c)).alias(f"{b}/{c}") for b in range(blocks) for c in cols
-    ])
-    found = column_medians(wide, wide.columns)
+    known = df.where(fit_on)
+    largest = known.groupBy(block).count().agg(F.max("count")).first()[0] or 0
+    found: dict[tuple[int, str], float | None] = {}
+    if largest <= DIRECT_ROWS:
+        medians = known.groupBy(block).agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols])
+        found = {(row[block], c): row[c] for row in medians.collect() for c in cols}
+    else:
+        for b in range(blocks):
+            found |= {(b, c): m for c, m in column_medians(known.where(F.col(block) == b), cols).items()}
 
     def median(c: str) -> Column:
-        return F.element_at(F.array(*[F.lit(found[f"{b}/{c}"]).cast("double") for b in range(blocks)]), F.col(block) + 1)
+        return F.element_at(F.array(*[F.lit(found.get((b, c))).cast("double") for b in range(blocks)]), F.col(block) + 1)
 
     return _replace(df, {c: F.coalesce(F.col(c), median(c)) for c in cols})
 

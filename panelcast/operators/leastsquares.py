@@ -20,9 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-ROUNDING = 1e-9  # a deviation this small beside the mean is rounding
-
-
 @dataclass(frozen=True)
 class LinearModel:
     features: tuple[str, ...]
@@ -48,22 +45,21 @@ class Factor:
     n: int
     r: np.ndarray
 
-    def fits(self, penalties: Sequence[float] = (0.0,), standardize: bool = False) -> list[LinearModel]:
+    def fits(self, penalties: Sequence[float] = (0.0,), least_deviation: float | None = None) -> list[LinearModel]:
         """For each penalty p the minimum of the squared errors plus p times the squared
         coefficients; the intercept is free.
 
-        With ``standardize`` the penalty is on the coefficients of the features divided by
-        their deviation, and a feature that is constant but for rounding has none.
+        With ``least_deviation`` the penalty is on the coefficients of the features divided
+        by their deviation, and features that deviate less, which is rounding, have none.
         """
         p = len(self.features)
         # Below the first row stand the features and the label less their means.
         x, y = self.r[1:, 1 : p + 1], self.r[1:, p + 1]
         scale = np.ones(p)
-        if standardize:
-            spread = np.sqrt((x**2).sum(axis=0))
-            flat = spread <= ROUNDING * np.abs(self.r[0, 1 : p + 1])
-            scale = np.where(flat, np.inf, spread / max(self.n, 1) ** 0.5)
-            scale[spread == 0] = np.inf
+        if least_deviation is not None:
+            scale = np.sqrt((x**2).sum(axis=0) / self.n)
+            rounding = 1e-9 * np.abs(self.r[0, 1 : p + 1]) / self.n**0.5  # of the mean
+            scale[scale <= np.maximum(least_deviation, rounding)] = np.inf
             x = x / scale
         u, s, vt = np.linalg.svd(x, full_matrices=False)
         kept = s > (s[0] if len(s) else 0.0) * np.finfo(float).eps * max(self.n, p)

@@ -14,12 +14,14 @@ from panelcast.operators import evaluation as E
 from panelcast.operators import validation as V
 from panelcast.operators import windows as W
 from panelcast.operators.impute import fill_forward, fill_group_mean, fill_median_by_block, fill_zero, materialize
-from panelcast.operators.leastsquares import block_factors, block_predictions, merge
+from panelcast.operators.leastsquares import Factor, block_factors, block_predictions, merge
 from panelcast.plans import panel as P
 from panelcast.plans import study
 from panelcast.plans.features import engineer_features
 from panelcast.spec import PanelSpec
 
+# Trailing deviations of a constant come out as rounding errors, up to about this size.
+LEAST_DEVIATION = 1e-6
 PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0, 10_000.0, 100_000.0)
 
 
@@ -73,19 +75,22 @@ def backtest(panel: DataFrame, cfg: study.StudyConfig = study.StudyConfig()) ->
     keys = ("artist_id", "week", "block", "row_pos", "label_pos")
     wide, features = engineer_features(repaired, PanelSpec(entity="series", order=("row_pos",)), cfg.features, keys)
     label = cfg.features.label
-    rows = materialize(wide.select("block", "row_pos", "label_pos", *features, label)).dropna(subset=[*features, label])
+    # Whether a row is complete is stored with it: a filter that names every feature would
+    # keep Spark's planner busy in each later step.
+    complete = F.forall(F.array(*[F.col(c).cast("double") for c in (*features, label)]), lambda x: x.isNotNull() & ~F.isnan(x))
+    rows = materialize(wide.select("block", "row_pos", "label_pos", *features, label, complete.alias("complete"))).where("complete")
     start = blocks.of(blocks.starts)
     rows = rows.withColumn("scored", (F.col("row_pos") >= start).cast("int")).where(
         ((F.col("scored") == 1) & (F.col("row_pos") < blocks.of(blocks.ends))) | (F.col("label_pos") < start)
     )
     least = {r["block"]: r["least"] for r in rows.where("scored = 0").groupBy("block").agg(F.min(label).alias("least")).collect()}
     shifts = tuple(0.0 if (m := least.get(b)) is None or m > 0 else abs(float(m)) + 1 for b in range(len(blocks.names)))
-    rows = rows.withColumn("y", F.log1p(F.col(label).cast("double") + blocks.of(shifts))).where("y is not null")
-
-    part = F.col("block") * 2 + F.col("scored")
+    y = F.log1p(F.col(label).cast("double") + blocks.of(shifts)).alias("y")
+    rows = materialize(rows.select((F.col("block") * 2 + F.col("scored")).alias("part"), y, *features)).where("y is not null")
+    part = F.col("part")
     factors = block_factors(rows, features, "y", part)
     models = {
-        2 * b + 1: factors[2 * b].fits([cfg.ridge_alpha], standardize=True)[0]
+        2 * b + 1: factors[2 * b].fits([cfg.ridge_alpha], LEAST_DEVIATION)[0]
         for b in range(len(blocks.names)) if 2 * b in factors
     }
     n_train = {b: factors[2 * b].n if 2 * b in factors else 0 for b in range(len(blocks.names))}
@@ -110,6 +115,20 @@ def leak_free_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(P.weekly_panel(spark, data_dir).panel)
 
 
+def penalty_scores(blocks: list[Factor], test: Factor, penalties: tuple[float, ...]) -> list[tuple]:
+    """Each penalty with the mean and deviation of its errors over the folds (``blocks``
+    after the first), its error and R-squared on ``test``, and whether it is chosen."""
+    per_fold = [merge(blocks[:k]).fits(penalties) for k in range(1, len(blocks))]
+    final = merge(blocks).fits(penalties)
+    table = []
+    for i, penalty in enumerate(penalties):
+        errors = [block.scores(fits[i])["rmse"] for block, fits in zip(blocks[1:], per_fold)]
+        held_out = test.scores(final[i])
+        table.append((penalty, float(np.mean(errors)), float(np.std(errors)), held_out["rmse"], held_out["r2"]))
+    best = min(table, key=lambda row: (row[1], -row[0]))[0]
+    return [(*row, row[0] == best) for row in table]
+
+
 def tune_ridge_penalty(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = PENALTIES) -> DataFrame:
     """Validation error of each ridge penalty over the time-ordered folds, the error it has
     on the test rows, and which one the folds choose (of equals, the larger).
@@ -123,15 +142,7 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str, penalties: tuple[floa
     scaled = [f"{c}_s" for c in features]
     rows = V.fit_standard_scaler(split.where("split = 'train'"), features).transform(split)
     *blocks, test = study.linear_blocks(rows, scaled, n_train, cfg.cv_folds)
-    per_fold = [merge(blocks[: k + 1]).fits(penalties) for k in range(cfg.cv_folds)]
-    final = merge(blocks).fits(penalties)
-    table = []
-    for i, penalty in enumerate(penalties):
-        errors = [blocks[k + 1].scores(fits[i])["rmse"] for k, fits in enumerate(per_fold)]
-        held_out = test.scores(final[i])
-        table.append((penalty, float(np.mean(errors)), float(np.std(errors)), held_out["rmse"], held_out["r2"]))
-    best = min(table, key=lambda row: (row[1], -row[0]))[0]
     return spark.createDataFrame(
-        [(*row, row[0] == best) for row in table],
+        penalty_scores(blocks, test, penalties),
         "alpha double, cv_rmse_mean double, cv_rmse_std double, test_rmse double, test_r2 double, chosen boolean",
     )
