@@ -6,7 +6,7 @@ fresh folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -96,10 +96,14 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weekly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed read with its declared schema (NaN as NULL) and split in one pass:
-    valid rows to a clean table, rows without artist or date to a quarantine
-    table (as JSON text with the feed name). Returns counts per feed."""
-    out = run_dir(spark, "ingest")
+    """Each feed read with its declared schema (NaN as NULL) and split: valid rows to a
+    clean table, rows without artist or date to a quarantine table (as JSON text with the
+    feed name). Returns counts per feed, taken while the clean table is written."""
+    return ingest(spark, data_dir, run_dir(spark, "ingest"))
+
+
+def ingest(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """``ingest_weekly_feeds`` into the folders clean and quarantine below ``out``."""
     counts = []
     for table, schema in FEEDS.items():
         df = feeds.read_feed(spark, data_dir, table, nan_as_null=True, required=table == "artist_mstreams_week")
@@ -109,17 +113,14 @@ def ingest_weekly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         valid = F.col("artist_id").isNotNull()
         if dcol is not None:
             valid = valid & F.col(dcol).isNotNull()
-        stage = f"{out}/stage/{table}"
-        df.withColumn("row_valid", valid).write.partitionBy("row_valid").parquet(stage)
-        staged = spark.read.schema(df.schema.add("row_valid", "boolean")).parquet(stage)
-        staged.where("row_valid").drop("row_valid").write.parquet(f"{out}/clean/{table}")
-        staged.where(~F.col("row_valid")).select(
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if(valid).alias("valid")).where(valid).write.parquet(
+            f"{out}/clean/{table}"
+        )
+        df.where(~valid).select(
             F.lit(table).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row")
         ).write.mode("append").parquet(f"{out}/quarantine")
-        c = staged.groupBy("row_valid").count().collect()
-        by = {r["row_valid"]: r["count"] for r in c}
-        ok, bad = by.get(True, 0), by.get(False, 0)
-        counts.append((table, ok + bad, ok, bad))
+        counts.append((table, seen.get["all"], seen.get["valid"], seen.get["all"] - seen.get["valid"]))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_valid bigint, rows_invalid bigint")
 
 

@@ -5,8 +5,8 @@ Progress and aggregation state live in a checkpoint, so a query that stops
 and restarts resumes where it left off: no row is counted twice or lost.
 
 Results go to a stored table with one row per key: each micro-batch merges its
-updated rows into the last version and writes the next (``KeyedTable``). Late rows
-for old weeks simply update their key; no watermark drops them.
+updated rows into the weeks they belong to (``KeyedTable``). Late rows for old weeks
+simply update their key; no watermark drops them.
 """
 
 from __future__ import annotations
@@ -38,52 +38,82 @@ def read_feed_stream(
 
 
 class KeyedTable:
-    """A stored table with one row per key, replaced as a whole by every batch.
-
-    Each batch merges its rows into the last complete version and writes the next;
-    a replayed batch writes the same version again. Versions that this object wrote
-    are removed once two newer ones are complete.
+    """A stored table with one row per key, cut into parts by one of the keys, a week or
+    date: its first 4 ``letters`` are the year; more of them give smaller parts.
+
+    A batch rewrites only the parts that its rows fall in, so a delivery costs as much as
+    the periods it holds, however long the history. Every version lists where
+    each part was last written; it counts once that list is complete, and a replayed batch
+    writes the same version again. What this object wrote and no recent version uses is
+    removed.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (), part: str = "week", letters: int = 4):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self._written: list[int] = []
+        self.part = F.substring(F.col(part).cast("string"), 1, letters)
+        self._written: set[tuple[int, str]] = set()
+        self._listed: list[int] = []
 
-    def _files(self, spark: SparkSession):
-        root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _fs(self, spark: SparkSession, path: str):
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
         return root.getFileSystem(spark._jsc.hadoopConfiguration()), root
 
-    def _location(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
     def versions(self, spark: SparkSession) -> list[int]:
         """Complete versions, oldest first."""
-        fs, root = self._files(spark)
+        fs, root = self._fs(spark, f"{self.path}/parts")
         if not fs.exists(root):
             return []
         child = spark._jvm.org.apache.hadoop.fs.Path
         found = [f.getPath() for f in fs.listStatus(root)]
         return sorted(int(p.getName().split("=")[1]) for p in found if fs.exists(child(p, "_SUCCESS")))
 
+    def parts(self, spark: SparkSession, version: int) -> dict[str, int]:
+        """The batch that last wrote each part, as of ``version``."""
+        rows = spark.read.schema("part string, batch bigint").parquet(f"{self.path}/parts/version={version}")
+        return {r["part"]: r["batch"] for r in rows.collect()}
+
+    def _read(self, spark: SparkSession, schema, places: dict[str, int]) -> DataFrame:
+        if not places:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[f"{self.path}/rows/batch={b}/_part={p}" for p, b in places.items()])
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         rows = df.drop(*self.order).persist()
         earlier = [v for v in self.versions(spark) if v < batch_id]
-        merged = rows
-        if earlier:
-            before = spark.read.schema(rows.schema).parquet(self._location(earlier[-1]))
-            merged = before.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        merged.write.mode("overwrite").parquet(self._location(batch_id))
+        places = self.parts(spark, earlier[-1]) if earlier else {}
+        # As many parts as the batch has periods.
+        touched = [r["part"] for r in rows.select(self.part.alias("part")).distinct().collect()]
+        before = self._read(spark, rows.schema, {p: places[p] for p in touched if p in places})
+        merged = before.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+        merged.withColumn("_part", self.part).hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(
+            f"{self.path}/rows/batch={batch_id}"
+        )
         rows.unpersist()
-        self._written.append(batch_id)
-        fs, _ = self._files(spark)
-        while len(self._written) > 2:
-            fs.delete(spark._jvm.org.apache.hadoop.fs.Path(self._location(self._written.pop(0))), True)
+        places |= dict.fromkeys(touched, batch_id)
+        listed = spark.createDataFrame(list(places.items()), "part string, batch bigint")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/parts/version={batch_id}")
+        self._written |= {(batch_id, p) for p in touched}
+        self._listed.append(batch_id)
+        self._remove_unused(spark)
+
+    def _remove_unused(self, spark: SparkSession) -> None:
+        while len(self._listed) > 2:
+            fs, old = self._fs(spark, f"{self.path}/parts/version={self._listed.pop(0)}")
+            fs.delete(old, True)
+            used = {(b, p) for v in self.versions(spark) for p, b in self.parts(spark, v).items()}
+            for batch, name in self._written - used:
+                fs, old = self._fs(spark, f"{self.path}/rows/batch={batch}/_part={name}")
+                fs.delete(old, True)
+            self._written &= used
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._location(self.versions(spark)[-1]))
+        """The rows of the latest version."""
+        places = self.parts(spark, self.versions(spark)[-1])
+        paths = [f"{self.path}/rows/batch={b}/_part={p}" for p, b in places.items()]
+        return spark.read.parquet(*paths) if paths else spark.read.parquet(f"{self.path}/rows")
 
 
 def run_to_end(stream: DataFrame, sink: KeyedTable, checkpoint: str, output_mode: str = "update",
@@ -166,7 +196,7 @@ def upsert_weekly_streams(spark: SparkSession, data_dir: str, restarts: int = 1)
     """Each plays delivery merged into a fact table keyed by artist, platform and
     week; a restated row replaces the earlier value for its key."""
     out = run_dir(spark, "upsert_weekly_streams")
-    sink = KeyedTable(f"{out}/table", UPSERT_KEYS, order=ARRIVAL)
+    sink = KeyedTable(f"{out}/table", UPSERT_KEYS, ARRIVAL, "week_start_date")
     stream = deliveries_with_arrival(read_feed_stream(spark, data_dir, PLAYS))
     for _ in range(restarts + 1):
         (stream.writeStream.foreachBatch(upsert_batch(sink))

@@ -15,6 +15,7 @@ from panelcast.plans.features import FeatureConfig, engineer_features
 from panelcast.plans.loading import load_stream_weeks
 from panelcast.plans.panel import ROW_ORDER, weekly_panel
 from panelcast.sources import results as R
+from panelcast.sources.feeds import read_feed
 from tests.oracle import assert_matches, rows_of
 
 
@@ -34,6 +35,18 @@ def test_ingest_on_odd_rows(spark, odd):
     assert_matches(outputs.ingest_weekly_feeds(spark, odd), outputs_sql.FEED_COUNTS_SQL, odd)
 
 
+def test_ingest_keeps_every_row_somewhere(spark, odd, tmp_path):
+    counts = {r.table_name: r for r in outputs.ingest(spark, odd, str(tmp_path)).collect()}
+    for table, date in (("artist_mstreams_week", "week_start_date"), ("tsecondaryticket_artist_week", "start_date")):
+        raw = read_feed(spark, odd, table, nan_as_null=True)
+        valid = F.col("artist_id").isNotNull() & F.col(date).isNotNull()
+        clean = spark.read.parquet(f"{tmp_path}/clean/{table}")
+        assert rows_of(clean.collect()) == rows_of(raw.where(valid).collect()) and clean.count() == counts[table].rows_valid
+        held = spark.read.parquet(f"{tmp_path}/quarantine").where(F.col("table_name") == table).select(F.from_json("row", raw.schema).alias("r"))
+        assert rows_of(held.select("r.*").collect()) == rows_of(raw.where(~valid).collect())
+        assert held.count() == counts[table].rows_invalid > 0
+
+
 def test_reloaded_forest_predicts_the_same(spark, sf001):
     out = outputs.model_round_trip(spark, sf001)
     assert out.count() == outputs.log_lag_rows(spark, sf001).count()

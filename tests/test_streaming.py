@@ -50,6 +50,19 @@ def test_restart_counts_every_row_once(spark, sf001):
     assert 0 < len(sink.versions(spark)) <= 3
 
 
+def test_small_batch_rewrites_its_weeks_only(spark, tmp_path):
+    sink = weekly.KeyedTable(f"{tmp_path}/table", ["artist_id", "week"], letters=8)
+    schema = "artist_id long, week string, plays long"
+    sink.write_batch(spark.createDataFrame([(a, f"2024-W{w}", a) for a in range(5) for w in range(10, 40)], schema), 0)
+    for batch in (1, 2, 2, 3):  # batch 2 is replayed
+        sink.write_batch(spark.createDataFrame([(1, "2024-W12", 100 + batch), (9, "2024-W12", batch)], schema), batch)
+    assert {p: b for p, b in sink.parts(spark, 3).items() if b} == {"2024-W12": 3}
+    rows = {(r.artist_id, r.week): r.plays for r in sink.current(spark).collect()}
+    assert len(rows) == sink.current(spark).count() == 151
+    assert rows[1, "2024-W12"] == 103 and rows[9, "2024-W12"] == 3 and rows[1, "2024-W13"] == 1
+    assert not (tmp_path / "table/rows/batch=1/_part=2024-W12").exists()
+
+
 def test_feed_stored_as_a_folder(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/artist_mstreams_week.parquet").repartition(5).write.parquet(f"{tmp_path}/artist_mstreams_week.parquet")
     assert_matches(weekly.stream_weekly_totals(spark, str(tmp_path)), Q.WEEKLY_TOTALS_SQL, sf001)
