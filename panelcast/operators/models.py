@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     OneVsRest,
+    OneVsRestModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -123,13 +124,26 @@ def predict(model, df: DataFrame, keys: Sequence[str], label: str, out: str = "y
 
 
 def predict_proba(model, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys and one probability per class, ``p0``, ``p1`` and so on; error for models without them."""
+    """Keys and one probability per class, ``p0``, ``p1`` and so on; error for models without them.
+
+    Where each class has a model of its own against the rest, their probabilities are
+    scaled to sum to 1; if all are 0, the classes are equally likely.
+    """
     require_trained(model)
-    last = model.stages[-1] if isinstance(model, PipelineModel) else model
-    if not last.hasParam("probabilityCol"):
-        raise ValueError(f"{type(last).__name__} gives no class probabilities")
-    p = vector_to_array(F.col("probability"))
-    return model.transform(df).select(*keys, *[p[i].alias(f"p{i}") for i in range(last.numClasses)])
+    *before, last = model.stages if isinstance(model, PipelineModel) else [model]
+    parts = last.models if isinstance(last, OneVsRestModel) else [last]
+    if not all(m.hasParam("probabilityCol") for m in parts):
+        raise ValueError(f"{type(parts[0]).__name__} gives no class probabilities")
+    if len(parts) == 1:
+        p = vector_to_array(F.col("probability"))
+        return model.transform(df).select(*keys, *[p[i].alias(f"p{i}") for i in range(last.numClasses)])
+    for stage in before:
+        df = stage.transform(df)
+    for i, m in enumerate(parts):
+        df = m.transform(df).select(*keys, "features", *[f"p{j}" for j in range(i)], vector_to_array("probability")[1].alias(f"p{i}"))
+    names = [f"p{i}" for i in range(len(parts))]
+    total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
+    return df.select(*keys, *[F.coalesce(F.try_divide(F.col(n), total), F.lit(1 / len(parts))).alias(n) for n in names])
 
 
 def estimator_of(model: PipelineModel):

@@ -123,6 +123,15 @@ def test_bands_reach_the_minimum(spark, sf0001):
     assert abs((train.band == 0).mean() - 1 / 3) < 0.01
 
 
+def test_band_models_score_the_same_rows(spark, sf0001):
+    got = bands.growth_band_models(spark, sf0001, trees=5).toPandas()
+    p = got[["p_low", "p_middle", "p_high"]].to_numpy()
+    assert np.allclose(p.sum(axis=1), 1) and (p >= 0).all()
+    keys = {name: sorted(zip(g.artist_id, g.week, g.band)) for name, g in got.groupby("model")}
+    assert len(keys) == 3 and keys["random_forest"] == keys["gradient_boosting"] == keys["logistic_regression"]
+    assert (got.band == got.prediction).groupby(got.model).mean().min() > 1 / 3
+
+
 def test_clusters_cost_little_more_than_the_best(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(8, 2))
