@@ -93,7 +93,7 @@ def make_estimator(
     if name == "gradient_boosting_classifier":
         gbt = GBTClassifier(maxIter=n_estimators, maxDepth=max_depth or 3, stepSize=learning_rate,
                             maxBins=max_bins, seed=seed, lossType="logistic", **common)
-        return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, **common)
+        return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, parallelism=n_classes, **common)
     svc = LinearSVC(regParam=svm_reg, maxIter=1000, **common)
     return svc if n_classes <= 2 else OneVsRest(classifier=svc, **common)
 
