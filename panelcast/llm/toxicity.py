@@ -1,156 +1,138 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of characters and words.
-
-Texts become strings over 32 symbols. N-grams of four symbols and the first four
-symbols of every word are counted in all labelled documents, toxic and ordinary
-apart. Each class discounts its own counts and gives the freed mass to one model of
-all counts together, so a rare expression that one class never showed counts as
-neither.
-
-Characters find insults in spellings not seen before: a passage speaks against a
-text when its length-normalised log-likelihood under the toxic model is at least half
-a nat per character above the ordinary one. Words find stems that are built of common
-syllables and stand out only by how often they return. Both surpluses, averaged over
-the text, are the evidence that a logistic curve turns into a probability.
-
-The count table has at most 2 * 32^4 rows whatever the corpus, which bounds what the
-driver gathers and broadcasts.
+"""Toxicity scores from class-conditional Kneser-Ney models of words and their beginnings.
+
+The expressions of a text are its words, whole, and their first 1 to 12 characters, so
+that a stem speaks for forms not seen before. Scripts written without spaces give the
+eight characters from every place on. All characters count as they are, in any script.
+
+For every expression, the labelled documents that hold it are counted, toxic and
+ordinary apart. Each class discounts its own counts and gives the freed mass to the
+counts of both together, so a rare expression that one class never showed counts as
+neither. A word's log-ratio of the two models is that of its most telling expression;
+what exceeds a margin is evidence. A logistic curve turns the evidence per word and the
+evidence in all into a probability.
+
+Counts, ratios and evidence are Spark tables that grow with the corpus. Only the few
+numbers of the curve are fitted outside, on a bounded sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import join_narrow
-
-SYMBOLS, ORDER = 32, 4
-DISCOUNT = 0.75
-TABLE = SYMBOLS**ORDER
-PASSAGE, MARGIN, WORD_MARGIN = 12, 0.5, 1.5
-
-
-def _symbol_table() -> np.ndarray:
-    """Letters a-z are 1 to 26, other letters 27 to 30, digits 31, the rest 0."""
-    table = np.zeros(0x3000, np.uint8)
-    for code in range(len(table)):
-        c = chr(code).lower()[0]
-        if "a" <= c <= "z":
-            table[code] = ord(c) - 96
-        elif c.isdigit():
-            table[code] = 31
-        elif c.isalpha():
-            table[code] = 27 + ord(c) % 4
-    return table
-
-
-_TABLE = _symbol_table()
-
-
-def grams(text: str | None) -> np.ndarray:
-    """The n-gram that ends at each character, as a number; blanks precede the text."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    # Scripts beyond the table share the symbols of other letters.
-    symbols = np.where(codes < len(_TABLE), _TABLE[np.minimum(codes, len(_TABLE) - 1)], 27 + codes % 4)
-    padded = np.concatenate((np.zeros(ORDER - 1, np.int64), symbols.astype(np.int64)))
-    out = padded[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        out += padded[ORDER - 1 - back : len(padded) - back] << (5 * back)
-    return out
-
-
-def beginnings(ends: np.ndarray) -> np.ndarray:
-    """The first symbols of each word as a number, from the n-grams of a text; blanks
-    follow a word shorter than that."""
-    symbols = np.concatenate((ends % SYMBOLS, np.zeros(ORDER, np.int64)))
-    start = np.flatnonzero((ends % SYMBOLS > 0) & (ends // SYMBOLS % SYMBOLS == 0))
-    out, inside = np.zeros(len(start), np.int64), np.ones(len(start), bool)
-    for k in range(ORDER):
-        inside &= symbols[start + k] > 0
-        out = out * SYMBOLS + np.where(inside, symbols[start + k], 0)
-    return out
-
-
-def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted shares of each context's counts, the freed mass spread by ``lower``;
-    contexts never seen take ``lower`` itself."""
-    total = counts.sum(axis=1, keepdims=True)
-    freed = DISCOUNT * (counts > 0).sum(axis=1, keepdims=True)
-    return np.where(total > 0, (np.maximum(counts - DISCOUNT, 0) + freed * lower) / np.maximum(total, 1), lower)
-
-
-def word_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word beginning under the toxic model less that under the
-    ordinary one; 0 for those that neither class showed."""
-    together = (toxic + ordinary).astype(float)[None, :]
-    shared = _discounted(together, (together > 0) / max((together > 0).sum(), 1))
-    own = [_discounted(c.astype(float)[None, :], shared) for c in (toxic, ordinary)]
-    seen = together > 0
-    return np.log(np.where(seen, own[0], 1) / np.where(seen, own[1], 1)).ravel()
-
-
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each n-gram's last symbol under the toxic model less that
-    under the ordinary one."""
-    together = (toxic + ordinary).astype(float)
-    shared = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for n in range(1, ORDER + 1):
-        # Below the full order, a count is the number of distinct longer n-grams.
-        c = together if n == ORDER else (together > 0).reshape(-1, SYMBOLS**n).sum(axis=0).astype(float)
-        lower = shared if n == 1 else np.tile(shared, (SYMBOLS, 1))
-        shared = _discounted(c.reshape(-1, SYMBOLS), lower)
-    own = [np.log(_discounted(c.reshape(-1, SYMBOLS).astype(float), shared)) for c in (toxic, ordinary)]
-    return (own[0] - own[1]).ravel()
-
-
-def ratio_table(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Ratios of the n-grams, then of the word beginnings, from counts in that order."""
-    return np.concatenate((
-        log_ratios(toxic[:TABLE], ordinary[:TABLE]), word_ratios(toxic[TABLE:], ordinary[TABLE:]),
+from panelcast.llm.tables import join_narrow, stage
+
+DISCOUNT, SHARED, MARGIN = 0.95, 0.2, 2.5
+STEM, UNSPACED = 12, 8
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Documents of one half are judged by counts of the other; new ones by all counts.
+JUDGES = {"by_all": ((1, 3), (0, 2)), "by_second": ((3,), (2,)), "by_first": ((1,), (0,))}
+
+
+def words(text: str = "text") -> Column:
+    """Lower-cased runs of letters, marks and digits, and windows of unspaced scripts."""
+    low = F.lower(F.coalesce(F.col(text), F.lit("")))
+    spaced = F.regexp_extract_all(low, F.lit(rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"), F.lit(0))
+    windows = F.regexp_extract_all(low, F.lit(rf"(?=([{_UNSPACED}]{{1,{UNSPACED}}}))"), F.lit(1))
+    return F.when(low.rlike(f"[{_UNSPACED}]"), F.concat(spaced, windows)).otherwise(spaced)
+
+
+def expressions(word: str = "word") -> Column:
+    """Length (0 for the whole word) and hash of every expression of a word."""
+    stems = F.filter(F.array(*map(F.lit, range(1, STEM + 1))), lambda k: k < F.char_length(word))
+    return F.transform(F.concat(F.array(F.lit(0)), stems), lambda k: F.struct(
+        k.alias("length"),
+        F.xxhash64(k, F.when(k == 0, F.col(word)).otherwise(F.substring(F.col(word), F.lit(1), k))).alias("expression"),
     ))
 
 
-def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
-    """Mean surplus per character of the passages that read as toxic, and per word."""
-    ends = grams(text)
-    if not len(ends):
-        return 0.0, 0.0
-    width = min(PASSAGE, len(ends))
-    sums = np.concatenate(([0.0], np.cumsum(ratios[ends])))
-    surplus = sums[width:] - sums[:-width] - MARGIN * width
-    words = ratios[TABLE + beginnings(ends)] - WORD_MARGIN
-    return float(surplus[surplus > 0].sum() / len(ends)), float(words[words > 0].sum() / max(len(words), 1))
+def count_expressions(labelled: DataFrame) -> DataFrame:
+    """length, expression and c0 to c3: the documents of each ``part`` that hold it in
+    a word, once for each such word."""
+    return (
+        labelled.select("part", F.explode(F.array_distinct(words())).alias("word"))
+        .groupBy("word").agg(*[F.count_if(F.col("part") == k).alias(f"c{k}") for k in range(4)])
+        .select(F.inline(expressions()), *[f"c{k}" for k in range(4)])
+        .groupBy("length", "expression").agg(*[F.sum(f"c{k}").alias(f"c{k}") for k in range(4)])
+    )
+
+
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood of each expression under the toxic model less that under the
+    ordinary one, by the counts each judge may see; null where it saw nothing."""
+    columns = {
+        f"{judge}_{side}": sum(F.col(f"c{k}") for k in parts)
+        for judge, sides in JUDGES.items() for side, parts in zip("to", sides, strict=True)
+    }
+    counts = counts.select("length", "expression", *[c.alias(name) for name, c in columns.items()])
+    # One row per length of expression.
+    totals = counts.groupBy("length").agg(
+        *[F.sum(c).alias(f"n_{c}") for c in columns], *[F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in columns],
+    )
+
+    def ratio(judge: str) -> Column:
+        t, o = f"{judge}_t", f"{judge}_o"
+        together = (F.col(t) + F.col(o)) / (F.col(f"n_{t}") + F.col(f"n_{o}"))
+        share = lambda c: (
+            F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + (DISCOUNT * F.col(f"kinds_{c}") + SHARED * F.col(f"n_{c}")) * together
+        ) / F.col(f"n_{c}")
+        known = (F.col(t) + F.col(o) > 0) & (F.col(f"n_{t}") > 0) & (F.col(f"n_{o}") > 0)
+        return F.when(known, F.log(share(t) / share(o)))
+
+    return counts.join(F.broadcast(totals), "length").select("length", "expression", *[ratio(j).alias(j) for j in JUDGES])
+
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((4, 2 * TABLE), np.int64)
-    for batch in batches:
-        for text, part in zip(batch["text"], batch["part"], strict=True):
-            ends = grams(text)
-            g, c = np.unique(np.concatenate((ends, TABLE + beginnings(ends))), return_counts=True)
-            counts[part, g] += c
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pd.DataFrame({"gram": seen, **{f"c{k}": counts[k, seen] for k in range(4)}})
+
+def evidence(docs: DataFrame, telling: DataFrame, judges: Sequence[str]) -> DataFrame:
+    """Per document (its ``key``), the words' surplus over the margin in all and
+    ``n_words``, by each of ``judges``.
+
+    The distinct words are judged first; then each document's words meet the few that
+    tell something. Rows repeated whole share a key and are averaged.
+    """
+    surplus = [F.greatest(F.max(j) - MARGIN, F.lit(0.0)).alias(j) for j in judges]
+    vocabulary = docs.select(F.explode(F.array_distinct(words())).alias("word")).distinct()
+    known = join_narrow(
+        vocabulary.select(F.xxhash64("word").alias("word_id"), F.inline(expressions())).drop("length"), telling, "expression",
+    )
+    judged = stage(known.groupBy("word_id").agg(*surplus), "telling-words")
+    read = docs.select(_key().alias("key"), words().alias("words")).select(
+        "key", F.size("words").alias("n"), F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"),
+    )
+    # The empty word stands once in every row, which counts the rows of a key.
+    rows = F.count_if(F.col("first"))
+    every = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("word_id"), *[F.lit(0.0).alias(j) for j in judges])
+    read = read.select("key", "n", (F.col("word") == "").alias("first"), F.xxhash64("word").alias("word_id"))
+    return (
+        join_narrow(read, judged.union(every), "word_id")
+        .groupBy("key").agg(F.max("n").alias("n_words"), *[(F.sum(j) / rows).alias(j) for j in judges])
+    )
+
+
+def features(judge: Column) -> list[Column]:
+    """Evidence per word and in all, on a logarithmic scale."""
+    return [F.log1p(100 * judge / F.greatest("n_words", F.lit(1))), F.log1p(judge)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    ratios: np.ndarray
-    slopes: np.ndarray
-    intercept: float
+    """``telling`` holds the expressions whose ratio exceeds the margin."""
 
-
-def _feature(x: np.ndarray) -> np.ndarray:
-    return np.log1p(100 * x)
+    telling: DataFrame
+    slopes: tuple[float, float]
+    intercept: float
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic curve by Newton steps, with a weak penalty on the slopes."""
-    rows = np.column_stack((_feature(x), np.ones(len(x))))
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """Logistic curve by Newton steps, with a weak penalty on the slopes, none below 0."""
+    rows = np.column_stack((x, np.ones(len(x))))
     w = np.zeros(rows.shape[1])
     w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
     penalty = np.diag([0.01] * (len(w) - 1) + [1e-6])
@@ -160,7 +142,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
         w -= np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
-    return np.maximum(w[:-1], 0), float(w[-1])
+    return tuple(np.maximum(w[:-1], 0).tolist()), float(w[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
@@ -171,53 +153,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> To
     ignored; a document labelled twice is toxic if one label says so. Without both
     classes the model gives everything the share of toxic labels.
     """
-    sc = docs.sparkSession.sparkContext
     known = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         .agg(F.max("toxic").cast("int").alias("toxic"))
         .withColumn("part", (2 * F.pmod(F.xxhash64("doc_id"), F.lit(2)) + F.col("toxic")).cast("int"))
     )
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    labelled = join_narrow(texts, known, "doc_id")
-    table = (
-        labelled.select("text", "part").mapInPandas(_count_grams, "gram int, c0 long, c1 long, c2 long, c3 long")
-        .groupBy("gram").agg(*[F.sum(f"c{k}").alias(f"c{k}") for k in range(4)])
-        .toArrow()
-    )
-    counts = np.zeros((4, 2 * TABLE), np.int64)
-    for k in range(4):
-        counts[k, table["gram"].to_numpy()] = table[f"c{k}"].to_numpy()
-    toxic, ordinary = counts[1] + counts[3], counts[0] + counts[2]
-    halves = sc.broadcast([ratio_table(counts[3], counts[2]), ratio_table(counts[1], counts[0])])
-
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = [evidence(t, halves.value[p // 2]) for t, p in zip(b["text"], b["part"], strict=True)]
-            yield pd.DataFrame({"chars": [c for c, _ in found], "words": [w for _, w in found], "y": b["part"] % 2})
+    labelled = join_narrow(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), known, "doc_id")
+    ratios = log_ratios(stage(count_expressions(labelled), "expression-counts"))
+    telling = stage(ratios.where(F.greatest(*JUDGES) > MARGIN).drop("length"), "telling-expressions")
 
     share = min(1.0, sample / max(known.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = chosen.select("text", "part").mapInPandas(judge, "chars double, words double, y int").toArrow()
-    x, y = np.column_stack((seen["chars"].to_numpy(), seen["words"].to_numpy())), seen["y"].to_numpy()
-    slopes, intercept = _fit_curve(x, y) if len(y) else (np.zeros(2), -30.0)
-    if not toxic.any() or not ordinary.any():
-        slopes = np.zeros(2)
-    return ToxicityModel(ratio_table(toxic, ordinary), slopes, intercept)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1 (a column of that name is replaced); null
-    and empty texts hold no evidence and get the score of a text without any."""
-    ratios = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    slopes, intercept = model.slopes, model.intercept
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        x = np.array([evidence(t, ratios.value) for t in texts], float).reshape(-1, 2)
-        return pd.Series(1 / (1 + np.exp(-np.clip(_feature(x) @ slopes + intercept, -30, 30))))
-
-    return docs.withColumn("toxicity", score("text"))
+    # The draw is bounded by ``sample``, so it is small beside the corpus.
+    chosen = stage(chosen.select("doc_id", "text", "part"), "labelled-sample")
+    other = F.when(F.col("part") < 2, F.col("by_second")).otherwise(F.col("by_first"))
+    seen = (
+        chosen.select(_key().alias("key"), "part").join(evidence(chosen, telling, ("by_second", "by_first")), "key")
+        .select(*[c.alias(f"x{k}") for k, c in enumerate(features(other))], (F.col("part") % 2).alias("y")).toArrow()
+    )
+    x, y = np.column_stack([seen[c].to_numpy() for c in ("x0", "x1")]), seen["y"].to_numpy()
+    slopes, intercept = fit_curve(x, y) if len(y) else ((0.0, 0.0), -30.0)
+    return ToxicityModel(telling, slopes, intercept)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` (doc_id, text) with ``column``, from 0 to 1, which replaces one of that
+    name; null and empty texts hold no evidence and get the score of a text without any."""
+    found = stage(evidence(docs.select("doc_id", "text"), model.telling, ("by_all",)), "toxicity-evidence")
+    curve = sum((F.lit(w) * x for w, x in zip(model.slopes, features(F.col("by_all")), strict=True)), F.lit(model.intercept))
+    scores = found.select(F.col("key").alias("_key"), (1 / (1 + F.exp(-curve))).alias("_score"))
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != column]
+    return join_narrow(docs.withColumn("_key", _key()), scores, "_key").select(*rest, F.col("_score").alias(column))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -1,13 +1,16 @@
-"""The character models sum to one and the scores hold on labels kept apart."""
+"""Ratios equal those of a plain count in Python, and scores hold on labels kept apart."""
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelcast.llm.toxicity import (
-    ORDER, SYMBOLS, TABLE, _discounted, beginnings, fit_toxicity, grams, log_ratios, score_toxicity, word_ratios,
+    DISCOUNT, SHARED, STEM, count_expressions, fit_toxicity, log_ratios, score_toxicity, toxicity_scores, words,
 )
 
 
@@ -48,13 +51,6 @@ def test_stem_of_common_syllables(spark):
     assert np.mean([got[i] >= 0.3 for i, _, y in rows if i % 3 == 0 and not y]) < 0.05
 
 
-def test_word_beginnings():
-    text = "Abcdef, ab  x9 \u00e9t\u00e9s"
-    whole = [int(grams(w.ljust(ORDER))[ORDER - 1]) for w in ("abcd", "ab", "x9", "\u00e9t\u00e9s")]
-    assert beginnings(grams(text)).tolist() == whole
-    assert not len(beginnings(grams(" .. "))) and not len(beginnings(grams("")))
-
-
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
@@ -63,13 +59,58 @@ def test_without_labels_or_rows(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
-def test_models_are_distributions():
-    rng = np.random.default_rng(2)
-    counts = rng.poisson(0.3, (5, SYMBOLS))
-    p = _discounted(counts.astype(float), np.full((5, SYMBOLS), 1 / SYMBOLS))
-    assert np.allclose(p.sum(axis=1), 1)
-    same = np.bincount(grams("the same text in both classes"), minlength=SYMBOLS**ORDER)
-    assert np.allclose(log_ratios(same, same), 0)
-    seen = np.bincount([5, 5, 9], minlength=TABLE)
-    assert np.allclose(word_ratios(seen, seen), 0)
-    assert word_ratios(seen, np.bincount([9, 9], minlength=TABLE))[5] > 0
+def test_ratios_equal_a_plain_count(spark):
+    rnd = random.Random(3)
+    rows = [(" ".join(rnd.choice("abé") * rnd.randrange(1, 3) + rnd.choice(["", "xyz", "w" * 14]) for _ in range(9)), i % 4) for i in range(40)]
+    counts = {}
+    for text, part in rows:
+        for word in set(re.findall(r"\w+", text)):
+            for k in [0, *range(1, min(STEM + 1, len(word)))]:
+                counts.setdefault((k, word[:k] if k else word), [0] * 4)[part] += 1
+    want = {}
+    for (k, gram), c in counts.items():
+        level = [v for (j, _), v in counts.items() if j == k]
+        both = [(c[1] + c[3], [v[1] + v[3] for v in level]), (c[0] + c[2], [v[0] + v[2] for v in level])]
+        shared = sum(c) / sum(map(sum, level))
+        p = [(max(own - DISCOUNT, 0) + (DISCOUNT * sum(v > 0 for v in all_) + SHARED * sum(all_)) * shared) / sum(all_) for own, all_ in both]
+        want[k, gram] = math.log(p[0] / p[1])
+    docs = spark.createDataFrame(rows, "text string, part int")
+    names = spark.createDataFrame(list(want), "length int, gram string").withColumn("expression", F.xxhash64("length", "gram"))
+    got = {(r.length, r.gram): r.by_all for r in log_ratios(count_expressions(docs)).join(names, ["length", "expression"]).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[g], want[g], abs_tol=1e-9) for g in want)
+
+
+def test_scripts_score_alike(spark):
+    """One made-up corpus, in Latin, Cyrillic and Chinese characters."""
+    rnd = random.Random(6)
+    latin = [(i, invented(rnd, i % 8 == 0), int(i % 8 == 0)) for i in range(800)]
+    for first, same in ((0x61, True), (0x430, True), (0x4E00, False)):
+        move = {97 + k: first + k for k in range(26)}
+        docs = spark.createDataFrame([(i, t.translate(move)) for i, t, _ in latin], "doc_id long, text string")
+        labels = spark.createDataFrame([(i, y) for i, _, y in latin if i % 3], "doc_id long, toxic int")
+        got = {r.doc_id: r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+        assert np.mean([(got[i] >= 0.3) == bool(y) for i, _, y in latin if i % 3 == 0]) > 0.98
+        if same:
+            expected = got if first == 0x61 else expected
+            assert all(math.isclose(got[i], expected[i], abs_tol=1e-9) for i in got)
+
+
+def test_words(spark):
+    texts = ["Été x9, a_b", "東京abc", None, "..", "z" * 100_000]
+    got = [r.w for r in spark.createDataFrame([(t,) for t in texts], "text string").select(words().alias("w")).collect()]
+    assert got == [["été", "x9", "a", "b"], ["abc", "東京", "京"], [], [], ["z" * 100_000]]
+
+
+def test_held_out_labels_are_not_read(spark, tmp_path):
+    rnd = random.Random(8)
+    rows = [(i, invented(rnd, i % 8 == 0), int(i % 8 == 0)) for i in range(400)] + [(400, None, 0), (400, None, 0)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:400]], "doc_id long, toxic int")
+    hidden = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = []
+    for name, told in (("a", labels), ("b", labels.withColumn("toxic", F.when(hidden, 1 - F.col("toxic")).otherwise(F.col("toxic"))))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        told.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found.append(sorted(map(tuple, toxicity_scores(spark, f"{tmp_path}/{name}").collect())))
+    assert found[0] == found[1] and len(found[0]) == 402
+    assert all(p == int(s >= 0.3) for _, _, s, p in found[0]) and 0 < sum(h for _, h, _, _ in found[0]) < 200
