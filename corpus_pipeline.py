@@ -19,10 +19,18 @@ from panelcast.llm.tables import stage
 from panelcast.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores before it as long as ``docs`` has such a column."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.3; labels of the held-out quarter are not learnt from."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("toxicity < 0.3").select(docs.columns)
+    score = _unused("toxicity", docs)
+    return score_toxicity(docs, fit_toxicity(docs, labels), score).where(F.col(score) < 0.3).drop(score)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
