@@ -20,24 +20,29 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase of a license; ``base`` phrases also count where they stand exactly."""
+    """A phrase of a license; ``base`` phrases also count where they stand exactly.
+
+    Of all ``edits``, the word that names the license may take one for every five of
+    its letters, so that neither "emit license" nor "cache license" is a notice.
+    """
 
     phrase: str
     label: str
     edits: int
     base: bool = False
+    name: str = ""
 
 
 NOTICES = (
-    Notice("gnu general public license", "gpl", 3, base=True),
-    Notice("apache license", "apache", 2, base=True),
+    Notice("gnu general public license", "gpl", 3, base=True, name="gnu"),
+    Notice("apache license", "apache", 2, base=True, name="apache"),
     Notice("cc by", "cc-by", 0, base=True),
-    Notice("mit license", "mit", 1, base=True),
-    Notice("gnu lesser general public license", "lgpl", 3),
-    Notice("gnu affero general public license", "agpl", 3),
-    Notice("mozilla public license", "mpl", 2),
-    Notice("bsd license", "bsd", 1),
-    Notice("creative commons attribution", "cc-by", 3),
+    Notice("mit license", "mit", 1, base=True, name="mit"),
+    Notice("gnu lesser general public license", "lgpl", 3, name="lesser"),
+    Notice("gnu affero general public license", "agpl", 3, name="affero"),
+    Notice("mozilla public license", "mpl", 2, name="mozilla"),
+    Notice("bsd license", "bsd", 1, name="bsd"),
+    Notice("creative commons attribution", "cc-by", 3, name="commons"),
     Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
     Notice("redistribution and use in source and binary forms", "bsd", 5),
 )
@@ -54,7 +59,12 @@ class _Search:
         cuts = [len(phrase) * k // n for k in range(n + 1)]
         self.phrase = phrase
         self.seeds = [(phrase[a:b], a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        self.fuzzy = regex.compile(b"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase, literal_spaces=True), notice.edits))
+        self.fuzzy = self._within(phrase, notice.edits)
+        self.name = self._within(notice.name.encode(), len(notice.name) // 5) if notice.name else None
+
+    @staticmethod
+    def _within(phrase: bytes, edits: int) -> regex.Pattern:
+        return regex.compile(b"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase, literal_spaces=True), edits))
 
     def spans(self, words: bytes) -> Iterator[tuple[int, int, int]]:
         """Start, end and edits of each place, in bytes of the joined words."""
@@ -70,7 +80,8 @@ class _Search:
                         span = (start, end, 0)
                     else:
                         m = self.notice.edits and self.fuzzy.search(words, max(0, start - slack), min(len(words), end + slack))
-                        span = m and (m.start(), m.end(), sum(m.fuzzy_counts))
+                        named = m and (not self.name or self.name.search(words, m.start() - 1, m.end() + 1))
+                        span = named and (m.start(), m.end(), sum(m.fuzzy_counts))
                     if span:
                         found.add(span)
                 at = words.find(seed, at + 1)
