@@ -109,3 +109,14 @@ def test_absent_columns_stay_absent(spark, sf0001, tmp_path):
     cut = without_feeds(spark, sf0001, tmp_path / "cut", (), ["platform_name", "avg_likes"])
     assert L.filter_platform(spark, cut).count() == spark.read.parquet(f"{sf0001}/artist_mstreams_week.parquet").count()
     assert set(L.select_available(spark, sf0001).columns) - set(L.select_available(spark, cut).columns) == {"avg_likes"}
+
+
+def test_market_counts_of_large_feeds_are_dealt_out(spark, monkeypatch):
+    from panelcast.functions import positions
+    from panelcast.operators.aggregates import distinct_count_per_key
+
+    monkeypatch.setattr(positions, "PART_ROWS", 100)
+    rows = spark.range(3000).selectExpr("id % 10 as k", "if(id % 3 = 0, null, id % 7) as v")
+    counts = distinct_count_per_key(rows, ["k"], "v", "n")
+    assert "REPARTITION_BY_NUM, " in counts._jdf.queryExecution().toString()
+    assert sorted(map(tuple, counts.collect())) == [(k, 7) for k in range(10)]
