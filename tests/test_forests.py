@@ -29,6 +29,15 @@ def test_numbers_are_learned_from_groups(spark, steps, name, monkeypatch):
     assert sum(v for _, v in M.coefficients(model, ["a", "b"])) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("name", ["random_forest_classifier"])
+def test_classes_are_learned_from_groups(steps, name):
+    model = M.fit(name, steps, ["a", "b"], "up", n_estimators=20)
+    got = model.transform(steps.distinct()).toPandas()
+    assert (got.prediction == got.up).all()
+    p = M.predict_proba(model, steps.distinct(), ["a", "b"]).toPandas()
+    assert np.allclose(p.p0 + p.p1, 1) and p.p1.between(0, 1).all()
+
+
 def test_forest_repeats_its_trees(steps):
     twice = [M.fit("random_forest_regressor", steps.repartition(n), ["a", "b"], "y", n_estimators=5, max_depth=2) for n in (1, 7)]
     a, b = (m.transform(steps.distinct()).orderBy("a", "b").toPandas().prediction for m in twice)
