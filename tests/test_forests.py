@@ -16,7 +16,7 @@ def steps(spark):
     return kinds.select("*", (3 * F.col("a") + F.when(F.col("b") > 1, 10).otherwise(0)).alias("y"), (F.col("a") + F.col("b") > 3).cast("int").alias("up"))
 
 
-@pytest.mark.parametrize("name", ["random_forest_regressor"])
+@pytest.mark.parametrize("name", ["random_forest_regressor", "gradient_boosting_regressor"])
 def test_numbers_are_learned_from_groups(spark, steps, name, monkeypatch):
     seen = []
     checkpoint = type(steps).checkpoint
