@@ -29,7 +29,7 @@ def test_numbers_are_learned_from_groups(spark, steps, name, monkeypatch):
     assert sum(v for _, v in M.coefficients(model, ["a", "b"])) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("name", ["random_forest_classifier"])
+@pytest.mark.parametrize("name", ["random_forest_classifier", "gradient_boosting_classifier"])
 def test_classes_are_learned_from_groups(steps, name):
     model = M.fit(name, steps, ["a", "b"], "up", n_estimators=20)
     got = model.transform(steps.distinct()).toPandas()
