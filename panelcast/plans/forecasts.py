@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import iso_week_key
+from panelcast.functions.positions import spread
 from panelcast.operators import validation as V
 from panelcast.operators import windows as W
 from panelcast.operators.leastsquares import Factor, LinearModel, block_factors, merge
@@ -125,14 +126,15 @@ def demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     units = tickets[0].unionByName(tickets[1]).groupBy(*keys).agg(
         F.first("week").alias("week"), F.sum("st_num_tickets").alias("tickets"), F.sum("st_event_count").alias("events")
     )
+    streams = read_feed(spark, data_dir, "artist_mstreams_dma_week").where("week_start_date is not null")
+    size, pair = streams.count(), ["artist_id", "dma_id"]
     plays = (
-        read_feed(spark, data_dir, "artist_mstreams_dma_week").where("week_start_date is not null")
-        .select("artist_id", "dma_id", _week_number("week_start_date").alias("wk"), "number_of_streams")
+        spread(streams.select(*pair, _week_number("week_start_date").alias("wk"), "number_of_streams"), pair, size)
         .join(units.select("artist_id", "dma_id").distinct(), ["artist_id", "dma_id"], "left_semi")
         .groupBy(*keys).agg(F.sum("number_of_streams").alias("plays"))
     )
     market = Window.partitionBy("artist_id", "dma_id").orderBy("wk")
-    heard = units.unionByName(plays, allowMissingColumns=True).select(
+    heard = spread(units.unionByName(plays, allowMissingColumns=True), pair, size).select(
         "*", *[F.sum("plays").over(market.rangeBetween(-last, -first)).alias(f"plays_{last}w") for first, last in ((1, 4), (5, 8))]
     ).where("week is not null")
     # Following has no date but the week's text, which sorts as weeks do.

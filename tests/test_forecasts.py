@@ -150,3 +150,13 @@ def test_cohorts_are_nearest_means(spark, sf0001):
     means = np.array([points[got.cohort == c].mean(0) for c in sorted(got.cohort.unique())])
     gaps = ((points[:, None] - means[None]) ** 2).sum(axis=2)
     assert (gaps.argmin(axis=1) + 1 == got.cohort).all() and (np.diff(means[:, 0]) >= 0).all()
+
+
+def test_demand_rows_do_not_depend_on_parts(spark, sf0001, monkeypatch):
+    from panelcast.functions import positions
+
+    whole = forecasts.demand_rows(spark, sf0001)
+    monkeypatch.setattr(positions, "PART_ROWS", 500)
+    dealt = forecasts.demand_rows(spark, sf0001)
+    assert "REPARTITION_BY_NUM, " in dealt._jdf.queryExecution().toString()
+    assert whole.count() == dealt.count() and whole.exceptAll(dealt).isEmpty()
