@@ -42,3 +42,20 @@ def test_forest_repeats_its_trees(steps):
     twice = [M.fit("random_forest_regressor", steps.repartition(n), ["a", "b"], "y", n_estimators=5, max_depth=2) for n in (1, 7)]
     a, b = (m.transform(steps.distinct()).orderBy("a", "b").toPandas().prediction for m in twice)
     assert np.allclose(a, b) and a.nunique() > 4
+
+
+def jobs(spark, fit):
+    """The fitted model and how many Spark jobs that took."""
+    spark.sparkContext.setJobGroup("fit", "")
+    model = fit()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return model, len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit"))
+
+
+def test_several_classes_are_boosted_without_jobs_per_tree(spark, steps):
+    rows = steps.withColumn("band", (F.col("a") + F.col("b")).cast("int") % 3)
+    model, n = jobs(spark, lambda: M.fit("gradient_boosting", rows, ["a", "b"], "band", n_estimators=40, n_classes=3))
+    assert n < 40
+    p = M.predict_proba(model, rows.distinct(), ["a", "band"]).toPandas()
+    names = ["p0", "p1", "p2"]
+    assert np.allclose(p[names].sum(axis=1), 1) and (p[names].to_numpy().argmax(1) == p.band).all()
