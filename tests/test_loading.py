@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.plans import loading as L
 from panelcast.plans import loading_sql as Q
@@ -120,3 +121,16 @@ def test_market_counts_of_large_feeds_are_dealt_out(spark, monkeypatch):
     counts = distinct_count_per_key(rows, ["k"], "v", "n")
     assert "REPARTITION_BY_NUM, " in counts._jdf.queryExecution().toString()
     assert sorted(map(tuple, counts.collect())) == [(k, 7) for k in range(10)]
+
+
+def test_outer_join_is_dealt_out_to_bounded_parts(spark, monkeypatch):
+    from panelcast.functions import positions
+    from panelcast.operators.joins import outer_join_all
+
+    monkeypatch.setattr(positions, "PART_ROWS", 10)
+    frames = [spark.range(i, 100 + i).select((F.col("id") % 100).alias("k"), F.col("id").alias(f"v{i}")).where(F.col("k") != i) for i in range(3)]
+    joined = outer_join_all(frames, ["k"], size=300)
+    assert joined.rdd.getNumPartitions() == 30
+    rows = {r["k"]: (r["v0"], r["v1"], r["v2"]) for r in joined.collect()}
+    assert len(rows) == joined.count() == 100
+    assert rows[0] == (None, 100, 100) and rows[1] == (1, None, 101) and rows[2] == (2, 2, None) and rows[50] == (50, 50, 50)
