@@ -134,3 +134,15 @@ def test_outer_join_is_dealt_out_to_bounded_parts(spark, monkeypatch):
     rows = {r["k"]: (r["v0"], r["v1"], r["v2"]) for r in joined.collect()}
     assert len(rows) == joined.count() == 100
     assert rows[0] == (None, 100, 100) and rows[1] == (1, None, 101) and rows[2] == (2, 2, None) and rows[50] == (50, 50, 50)
+
+
+def test_market_counts_are_joined_in_bounded_parts(spark, monkeypatch):
+    from panelcast.functions import positions
+    from panelcast.sources.feeds import market_counts
+
+    monkeypatch.setattr(positions, "PART_ROWS", 100)
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 2).cast("int"))
+    feed = spark.range(3000).select((F.col("id") % 500).alias("artist_id"), (F.col("id") % 3000).alias("dma_id"), day.alias("start_date"))
+    got = market_counts({"one": feed, "two": feed.where("artist_id < 100"), "three": None})
+    assert got.rdd.getNumPartitions() == 36
+    assert got.groupBy("one", "two", "three").count().orderBy("count").collect() == [(6, 6, None, 100), (6, None, None, 400)]
