@@ -59,3 +59,10 @@ def test_several_classes_are_boosted_without_jobs_per_tree(spark, steps):
     p = M.predict_proba(model, rows.distinct(), ["a", "band"]).toPandas()
     names = ["p0", "p1", "p2"]
     assert np.allclose(p[names].sum(axis=1), 1) and (p[names].to_numpy().argmax(1) == p.band).all()
+
+
+def test_few_sketches_are_merged(steps, monkeypatch):
+    seen, quantiles = [], M.approx_quantiles
+    monkeypatch.setattr(M, "approx_quantiles", lambda df, *a, **k: seen.append(df.rdd.getNumPartitions()) or quantiles(df, *a, **k))
+    bins = M.fit_bins(steps.repartition(100), ["a"])
+    assert seen == [M.SKETCHES] and bins.getSplitsArray()[0][1:-1] == [0, 1, 2, 3, 4]
