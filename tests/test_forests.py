@@ -66,3 +66,11 @@ def test_few_sketches_are_merged(steps, monkeypatch):
     monkeypatch.setattr(M, "approx_quantiles", lambda df, *a, **k: seen.append(df.rdd.getNumPartitions()) or quantiles(df, *a, **k))
     bins = M.fit_bins(steps.repartition(100), ["a"])
     assert seen == [M.SKETCHES] and bins.getSplitsArray()[0][1:-1] == [0, 1, 2, 3, 4]
+
+
+def test_boosted_numbers_are_those_of_single_rows(spark, steps):
+    model, n = jobs(spark, lambda: M.fit("gradient_boosting_regressor", steps, ["a", "b"], "y", n_estimators=40))
+    assert n < 40
+    single = M.fit("gradient_boosting_regressor", steps, ["a", "b"], "y", to_save=True, n_estimators=40)
+    got, want = (m.transform(steps.distinct()).orderBy("a", "b").toPandas().prediction for m in (model, single))
+    assert np.allclose(got, want, atol=1e-6)
