@@ -74,3 +74,13 @@ def test_boosted_numbers_are_those_of_single_rows(spark, steps):
     single = M.fit("gradient_boosting_regressor", steps, ["a", "b"], "y", to_save=True, n_estimators=40)
     got, want = (m.transform(steps.distinct()).orderBy("a", "b").toPandas().prediction for m in (model, single))
     assert np.allclose(got, want, atol=1e-6)
+
+
+def test_boosted_chances_are_those_of_single_rows(spark, steps):
+    rows = steps.withColumn("up", F.when(F.rand(3) < 0.1, 1 - F.col("up")).otherwise(F.col("up"))).localCheckpoint()
+    model, n = jobs(spark, lambda: M.fit("gradient_boosting_classifier", rows, ["a", "b"], "up", n_estimators=40))
+    assert n < 40
+    single = M.fit("gradient_boosting_classifier", rows, ["a", "b"], "up", to_save=True, n_estimators=40)
+    kinds = rows.select("a", "b").distinct()
+    got, want = (M.predict_proba(m, kinds, ["a", "b"]).orderBy("a", "b").toPandas().p1 for m in (model, single))
+    assert np.allclose(got, want, atol=1e-6)
