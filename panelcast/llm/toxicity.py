@@ -28,7 +28,8 @@ from panelcast.llm.tables import join_narrow, stage
 
 DISCOUNT, SHARED, MARGIN = 0.95, 0.2, 2.5
 STEM, UNSPACED = 12, 8
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# All of these scripts start at U+0E00 or later. Comparing numbers first spares most characters the slow look-up of their script.
+_UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 # Documents of one half are judged by counts of the other; new ones by all counts.
 JUDGES = {"by_all": ((1, 3), (0, 2)), "by_second": ((3,), (2,)), "by_first": ((1,), (0,))}
 

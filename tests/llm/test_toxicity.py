@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -101,6 +102,29 @@ def test_words(spark):
     assert got == [["été", "x9", "a", "b"], ["abc", "東京", "京"], [], [], ["z" * 100_000]]
 
 
+def test_unspaced_scripts_are_told_by_any_character(spark):
+    """Also by the rarest: their numbers are compared before their scripts."""
+    scripts = "|".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+    every = spark.createDataFrame([(chr(i),) for i in range(1, 0x32000) if not 0xD800 <= i < 0xE000], "c string")
+    texts = every.select("c", F.concat(F.lit("a"), "c", F.lit("b "), "c").alias("text")).where(F.col("c").rlike(scripts))
+    assert texts.count() > 90_000
+    assert texts.where(~F.array_contains(words(), F.col("c"))).count() == 0
+
+
+def test_words_are_found_about_as_fast_as_letters(spark):
+    text = spark.range(1).select(F.repeat(F.lit("some words of latin letters "), 100_000).alias("text")).localCheckpoint()
+
+    def seconds(found):
+        taken = []
+        for _ in range(4):
+            start = time.perf_counter()
+            text.select(F.size(found)).collect()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(words()) < 3 * seconds(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+
+
 def test_held_out_labels_are_not_read(spark, tmp_path):
     rnd = random.Random(8)
     rows = [(i, invented(rnd, i % 8 == 0), int(i % 8 == 0)) for i in range(400)] + [(400, None, 0), (400, None, 0)]
