@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions.positions import with_row_position
 from panelcast.operators import evaluation as E
 from panelcast.operators import models as M
 from panelcast.operators import outliers as O
@@ -213,3 +214,17 @@ def test_probabilities_and_errors(spark, sf001, modelling):
         M.predict(untrained, ms.test, LM.KEYS, "target_log")
     with pytest.raises(ValueError):
         M.canonical("xgboost")
+
+
+def test_the_label_minimum_reads_stored_rows(spark, sf0001, monkeypatch):
+    seen, log = [], O.log_transform
+    monkeypatch.setattr(O, "log_transform", lambda df, *a: seen.append(df) or log(df, *a))
+    LM.split_rows(spark, sf0001)
+    assert len(seen) == 1 and "Window" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_positions_of_rows_stored_by_column(spark):
+    df = spark.range(5000).selectExpr("id % 97 AS k", "id").repartition(9)
+    got = sorted((r.row_pos, r.k, r.id) for r in with_row_position(df, ["k", "id"], in_order=False).collect())
+    assert [p for p, _, _ in got] == list(range(5000)) and [r[1:] for r in got] == sorted(r[1:] for r in got)
+    assert with_row_position(df.limit(0), ["k"], in_order=False).count() == 0
