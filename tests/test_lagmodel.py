@@ -223,6 +223,12 @@ def test_the_label_minimum_reads_stored_rows(spark, sf0001, monkeypatch):
     assert len(seen) == 1 and "Window" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [LM.gradient_boosting_classifier, LM.gradient_boosting_regressor])
+def test_trees_score_the_latest_rows_in_all_tasks(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [artist_id" in plan
+
+
 def test_positions_of_rows_stored_by_column(spark):
     df = spark.range(5000).selectExpr("id % 97 AS k", "id").repartition(9)
     got = sorted((r.row_pos, r.k, r.id) for r in with_row_position(df, ["k", "id"], in_order=False).collect())
