@@ -54,7 +54,8 @@ def growth_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_band_models(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """The same test rows scored by the linear classifier, a random forest and boosted trees."""
     rows = materialize(banded_rows(spark, data_dir))
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    # The test rows are the latest and lie in few parts: deal them out, as trees take longer to score them.
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'").repartition("artist_id", "week")
     scored = _logistic(rows).select(F.lit("logistic_regression").alias("model"), "*")
     for name in ("random_forest", "gradient_boosting"):
         model = M.fit(name, train, SCALED, "band", n_estimators=trees, n_classes=len(BANDS))

@@ -14,6 +14,7 @@ from panelcast.operators import outliers as O
 from panelcast.operators import validation as V
 from panelcast.plans import lagmodel as LM
 from panelcast.plans import lagmodel_sql as Q
+from panelcast.plans.bands import growth_band_models
 from tests.oracle import assert_matches
 
 CASES = [
@@ -216,16 +217,28 @@ def test_probabilities_and_errors(spark, sf001, modelling):
         M.canonical("xgboost")
 
 
-def test_the_label_minimum_reads_stored_rows(spark, sf0001, monkeypatch):
+@pytest.fixture(scope="module")
+def plays(spark, tmp_path_factory):
+    """A folder with the weekly plays of 20 artists over 40 weeks."""
+    folder = str(tmp_path_factory.mktemp("plays"))
+    spark.range(800).selectExpr(
+        "id % 20 AS artist_id", "'a' AS artist_name", "1L AS platform_id", "'Spotify' AS platform_name",
+        "date_add(DATE'2021-01-04', 7 * int(id div 20)) AS week_start_date",
+        "date_add(DATE'2021-01-10', 7 * int(id div 20)) AS week_end_date", "1000 + id * id % 701 AS number_of_streams",
+    ).write.parquet(f"{folder}/artist_mstreams_week.parquet")
+    return folder
+
+
+def test_the_label_minimum_reads_stored_rows(spark, plays, monkeypatch):
     seen, log = [], O.log_transform
     monkeypatch.setattr(O, "log_transform", lambda df, *a: seen.append(df) or log(df, *a))
-    LM.split_rows(spark, sf0001)
+    LM.split_rows(spark, plays)
     assert len(seen) == 1 and "Window" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [LM.gradient_boosting_classifier, LM.gradient_boosting_regressor])
-def test_trees_score_the_latest_rows_in_all_tasks(spark, sf0001, job):
-    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("job", [LM.gradient_boosting_classifier, LM.gradient_boosting_regressor, growth_band_models])
+def test_trees_score_the_latest_rows_in_all_tasks(spark, plays, job):
+    plan = job(spark, plays)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [artist_id" in plan
 
 
